@@ -14,9 +14,14 @@ NUMERAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 FIXED_POINT_SCALE = 10_000
 
 
+# Characters trimmed as white space: blank, tab, line feed, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\x0b"
+
+
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space (not only blanks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def parse_number(c: Column) -> Column:
@@ -29,7 +34,7 @@ def parse_number(c: Column) -> Column:
     """
     t = strip_ws(c)
     v = t.try_cast("double")
-    return F.when(t.rlike(NUMERAL_PATTERN) & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
+    return F.when(t.rlike(NUMERAL_PATTERN) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
 def number_or_zero(c: Column) -> Column:

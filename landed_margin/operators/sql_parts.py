@@ -9,8 +9,11 @@ NUMERAL_RE = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
 
 
+WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+
+
 def trim_ws(expr: str) -> str:
-    return f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+    return f"trim({expr}, {WS})"
 
 
 def missing_to_null(col: str) -> str:

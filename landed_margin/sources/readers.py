@@ -34,8 +34,7 @@ def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
 
 def normalize_missing(c: Column, markers: tuple[str, ...] = MISSING_MARKERS) -> Column:
     """Null for a value that is null, blank or a missing marker; else the value byte for byte."""
-    t = strip_ws(c)
-    return F.when((t == F.lit("")) | t.isin(list(markers)), F.lit(None).cast("string")).otherwise(c)
+    return F.when(strip_ws(c).isin(["", *markers]), F.lit(None).cast("string")).otherwise(c)
 
 
 def _typed(c: Column, source_type: T.DataType, target: T.DataType) -> Column:
@@ -71,13 +70,31 @@ def conform(df: DataFrame, name: str, missing_to_null: bool = False) -> DataFram
     return df.select(*cols, *extras)
 
 
-def read_source(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one source sheet stored as ``fmt`` (parquet or csv) at ``path``."""
+def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Spread a source read as fewer splits than the session has cores.
+
+    A small upload stored as a single row group is read by one task, which
+    would then clean every line alone. Such a source is redistributed once;
+    a large dataset already has many splits and is left exactly as read.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
+def _load(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     if fmt == "csv":
         # Text as typed: no inference, every column a string.
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    else:
-        raw = spark.read.format(fmt).load(path)
+        return spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return spark.read.format(fmt).load(path)
+
+
+def read_source(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one source sheet stored as ``fmt`` (parquet or csv) at ``path``."""
+    raw = _load(spark, path, fmt)
+    if name == "order_lines":
+        raw = spread(raw, spark)
     return conform(raw, name, missing_to_null=(name == "order_lines"))
 
 
@@ -88,9 +105,7 @@ def read_order_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
 
 def read_raw_order_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Uploaded order lines exactly as stored (declared schema, canonical names)."""
-    raw = (spark.read.option("header", True).option("inferSchema", False).csv(path)
-           if fmt == "csv" else spark.read.format(fmt).load(path))
-    return conform(raw, "order_lines", missing_to_null=False)
+    return conform(spread(_load(spark, path, fmt), spark), "order_lines", missing_to_null=False)
 
 
 def read_products(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
