@@ -10,6 +10,7 @@ from landed_margin.functions.dates import date_text
 from landed_margin.functions.numbers import round_half_even
 from landed_margin.functions.text import grouped_integer, margin_band, percent_text, rupiah_text
 from landed_margin.operators import sql_parts as q
+from landed_margin.operators.cleaning import CLEAN_ORDER_LINES_SQL as CLEAN_ORDER_LINES_SQL_REF
 from landed_margin.operators.cleaning import clean_order_lines
 from landed_margin.operators.products import PRODUCTS_CTES
 from landed_margin.operators.regional import KPI_SUMMARY_SQL, PROVINCE_PROFITABILITY_SQL
@@ -139,3 +140,12 @@ SELECT product_id, city, unit_cost, unit_freight, unit_landed_cost, margin_pct F
 ORDER BY loaded_at NULLS FIRST, order_id NULLS FIRST, product_id NULLS FIRST, city NULLS FIRST,
          unit_freight NULLS FIRST
 LIMIT 5"""
+
+LOAD_PROFILE_SQL = f"""WITH clean AS ({CLEAN_ORDER_LINES_SQL_REF})
+SELECT 'product_master' AS source, count(*) AS row_count, NULL::TIMESTAMP AS first_order_date,
+       NULL::TIMESTAMP AS last_order_date, NULL::VARCHAR AS first_date_text, NULL::VARCHAR AS last_date_text
+FROM product_master
+UNION ALL SELECT 'freight_tariffs', count(*), NULL, NULL, NULL, NULL FROM freight_tariffs
+UNION ALL SELECT 'customer_master', count(*), NULL, NULL, NULL, NULL FROM customer_master
+UNION ALL SELECT 'order_lines', count(*), min(order_date), max(order_date),
+       strftime(min(order_date), '%d %b %Y'), strftime(max(order_date), '%d %b %Y') FROM clean"""

@@ -82,3 +82,7 @@ def product_dimension(spark: SparkSession, source_dir: str, warehouse: str | Non
     root = warehouse or state_root(spark, "warehouse", source_dir)
     path = write_dimension(impute_sack_capacity(read_sources(spark, source_dir).product_master), root, "products")
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB): the stored customer dimension is the sheet as it is.
+CUSTOMER_DIMENSION_SQL = "SELECT * FROM customer_master"

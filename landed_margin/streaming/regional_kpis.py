@@ -96,3 +96,17 @@ def streaming_regional_kpis(spark: SparkSession, source_dir: str, state: str | N
     if not path:
         return kpis_from_totals(spark.createDataFrame([], TOTALS_SCHEMA))
     return kpis_from_totals(spark.read.schema(TOTALS_SCHEMA).parquet(path))
+
+
+# Reference SQL (DuckDB): the same figures from a batch costing of all lines.
+def _regional_kpis_sql() -> str:
+    from landed_margin.operators import sql_parts as q
+    from landed_margin.operators.costing import FACT_CTES
+    return f"""WITH {FACT_CTES},
+agg AS (SELECT region, count(*) AS lines, {q.xsum('qty')} AS volume, {q.xsum('revenue')} AS revenue,
+               {q.xsum('landed_cost')} AS landed_cost, {q.xsum('gross_profit')} AS gross_profit
+        FROM fact WHERE region IS NOT NULL GROUP BY region)
+SELECT *, {q.weighted_margin('gross_profit', 'revenue')} AS weighted_margin_pct FROM agg"""
+
+
+STREAMING_REGIONAL_KPIS_SQL = _regional_kpis_sql()
