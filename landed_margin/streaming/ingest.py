@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landed_margin.config import DEFAULT_CONFIG, CostingConfig
 from landed_margin.operators.cleaning import clean_order_lines, rejected_order_lines
-from landed_margin.schema import ORDER_LINE_SCHEMA
+from landed_margin.schema import CLEAN_LINE_SCHEMA, ORDER_LINE_SCHEMA
 from landed_margin.sources.readers import conform
 from landed_margin.sources.warehouse import state_root
 
@@ -24,6 +24,7 @@ def order_line_stream(spark: SparkSession, folder: str, pattern: str = "*",
     raw = (spark.readStream.schema(ORDER_LINE_SCHEMA)
            .option("maxFilesPerTrigger", files_per_batch)
            .option("pathGlobFilter", pattern)
+           .option("recursiveFileLookup", "true")
            .parquet(folder))
     return conform(raw, "order_lines", missing_to_null=True)
 
@@ -52,4 +53,4 @@ def streaming_order_line_ingest(spark: SparkSession, source_dir: str, state: str
     """Stream the source folder's order lines through cleaning; returns the clean lines."""
     root = state or state_root(spark, "ingest", source_dir)
     clean_path, _ = run_ingest(spark, source_dir, root, pattern="order_lines.parquet")
-    return spark.read.parquet(clean_path)
+    return spark.read.schema(CLEAN_LINE_SCHEMA).parquet(clean_path)
