@@ -129,11 +129,7 @@ class FactStore:
             parts = parts.where(F.col("region").isin(list(regions)))
         if months is not None:
             parts = parts.where(F.col("month").isin([int(m) for m in months]))
-        # One row per partition: bounded by regions x months, never by lines.
-        locations = sorted(r["location"] for r in parts.select("location").distinct().collect())
-        if not locations:
-            return self.spark.createDataFrame([], FACT_SCHEMA)
-        fact = self.spark.read.schema(FACT_SCHEMA).parquet(*locations)
+        fact = self._scan(parts)
         if regions is not None:
             fact = fact.where(F.col("region").isin(list(regions)))
         if months is not None:
@@ -146,10 +142,30 @@ class FactStore:
         parts = self.partitions().join(
             wanted, F.col("region").eqNullSafe(F.col("r")) & F.col("month").eqNullSafe(F.col("m")),
             "left_semi")
-        locations = sorted(r["location"] for r in parts.select("location").collect())
+        return self._scan(parts).select(*FACT_COLUMNS)
+
+    def _scan(self, parts: DataFrame) -> DataFrame:
+        """Scan the partitions listed in ``parts``.
+
+        Partitions are grouped by the write folder holding them; each folder
+        is scanned once with a filter on its partition column, so Spark
+        prunes the folders it does not need. A full build is one folder.
+        """
+        # One row per partition: bounded by regions x months, never by lines.
+        locations = [r["location"] for r in parts.select("location").distinct().collect()]
         if not locations:
             return self.spark.createDataFrame([], FACT_SCHEMA)
-        return self.spark.read.schema(FACT_SCHEMA).parquet(*locations).select(*FACT_COLUMNS)
+        by_folder: dict[str, list[str]] = {}
+        for loc in locations:
+            folder, key = loc.rsplit("/_p=", 1)
+            by_folder.setdefault(folder, []).append(key)
+        schema = T.StructType(FACT_SCHEMA.fields + [T.StructField("_p", T.StringType(), True)])
+        scans = [self.spark.read.schema(schema).parquet(folder).where(F.col("_p").isin(sorted(keys)))
+                 for folder, keys in sorted(by_folder.items())]
+        fact = scans[0]
+        for more in scans[1:]:
+            fact = fact.unionByName(more)
+        return fact.drop("_p")
 
     # -- writing -----------------------------------------------------------
     def _write_partitions(self, rows: DataFrame) -> DataFrame:
