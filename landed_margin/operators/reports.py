@@ -12,6 +12,7 @@ from landed_margin.functions.text import grouped_integer, margin_band, percent_t
 from landed_margin.operators import sql_parts as q
 from landed_margin.operators.cleaning import CLEAN_ORDER_LINES_SQL as CLEAN_ORDER_LINES_SQL_REF
 from landed_margin.operators.cleaning import clean_order_lines
+from landed_margin.operators.products import CUSTOMER_LOYALTY_SQL as CUSTOMER_LOYALTY_SQL_REF
 from landed_margin.operators.products import PRODUCTS_CTES
 from landed_margin.operators.regional import KPI_SUMMARY_SQL, PROVINCE_PROFITABILITY_SQL
 from landed_margin.operators.slicing import SLICE_CTES
@@ -149,3 +150,9 @@ UNION ALL SELECT 'freight_tariffs', count(*), NULL, NULL, NULL, NULL FROM freigh
 UNION ALL SELECT 'customer_master', count(*), NULL, NULL, NULL, NULL FROM customer_master
 UNION ALL SELECT 'order_lines', count(*), min(order_date), max(order_date),
        strftime(min(order_date), '%d %b %Y'), strftime(max(order_date), '%d %b %Y') FROM clean"""
+
+LOYALTY_REPORT_SQL = f"""WITH c AS ({CUSTOMER_LOYALTY_SQL_REF})
+SELECT region, customer_id, customer_name, city, orders,
+       format('{{:,.0f}}', volume) || ' unit' AS volume_text, {q.rupiah('revenue')} AS revenue_text,
+       {q.percent('avg_margin_pct')} AS margin_text, models
+FROM c"""
