@@ -28,6 +28,8 @@ PIECES = StructType([StructField(name, LongType()) for name in PIECE_COLUMNS])
 SEQUENCE_BITS = 32
 #: Words whose token ids a worker remembers at most.
 REMEMBERED_WORDS = 1_000_000
+#: Punctuation that often ends a word and never ends a special token.
+CLOSING = ".,;:!?*#$%&)]\""
 _remembered: dict[str, dict[str, bytes]] = {}
 
 
@@ -42,8 +44,9 @@ class Window:
 class WordEncoder:
     """Token ids of whole texts, encoding every distinct word once per worker.
 
-    This fits tokenizers that split on white space and drop it, so that a text's
-    ids are those of its words in order. Ids are little-endian unsigned 32-bit.
+    This fits tokenizers that lower-case, split on white space and drop it, and
+    keep letters and punctuation apart, so that a text's ids are those of its words
+    in order. Ids are little-endian unsigned 32-bit.
     """
 
     def __init__(self, definition: str):
@@ -55,19 +58,32 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.split() for text in texts]
-        new = list(set().union(*split).difference(self.words))
+        new = set().union(*split).difference(self.words)
         if len(self.words) + len(new) > REMEMBERED_WORDS:
             self.words.clear()
-            new = list(set().union(*split))
-        if new:
-            encoded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+            new = set().union(*split)
+        parts = {word: _parts(word) for word in new}
+        unknown = list({part for pair in parts.values() for part in pair}.difference(self.words))
+        if unknown:
+            encoded = self.tokenizer.encode(unknown, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoded.ids, dtype="<u4").tobytes()
             word = np.array(encoded.word_ids, dtype=np.int64)
-            bounds = (np.searchsorted(word, np.arange(len(new) + 1)) * 4).tolist()
-            self.words.update((w, ids[a:b]) for w, a, b in zip(new, bounds, bounds[1:]))
+            bounds = (np.searchsorted(word, np.arange(len(unknown) + 1)) * 4).tolist()
+            self.words.update((w, ids[a:b]) for w, a, b in zip(unknown, bounds, bounds[1:]))
+        self.words.update((word, b"".join(map(self.words.__getitem__, pair))) for word, pair in parts.items() if len(pair) > 1 or pair[0] != word)
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
 
+def _parts(word: str) -> tuple[str, ...]:
+    """Parts that give the word's ids when encoded one by one: punctuation at its end is always a token run of its own, and case doesn't matter."""
+    stem = word.rstrip(CLOSING)
+    if not stem or not stem[-1].isalnum():
+        return (word,)
+    tail = word[len(stem) :]
+    stem = stem.lower() if stem.isascii() and stem.isalpha() else stem
+    return (stem, tail) if tail else (stem,)
+
+
 def _text_chunks(batch: pa.RecordBatch, characters: int = 2_000_000) -> Iterator[tuple[list[int | None], list[str]]]:
     """The batch's documents in chunks of about so many characters."""
     ids, texts, size = [], [], 0
