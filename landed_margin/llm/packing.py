@@ -26,11 +26,11 @@ PIECE_COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequen
 PIECES = StructType([StructField(name, LongType()) for name in PIECE_COLUMNS])
 #: Sequences one task can number: its partition number stands above these bits.
 SEQUENCE_BITS = 32
-#: Words whose token ids a worker remembers at most.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose token ids a worker remembers: so many recent ones, and as many older ones.
+REMEMBERED_WORDS = 750_000
 #: Punctuation that often ends a word and never ends a special token.
 CLOSING = ".,;:!?*#$%&)]\""
-_remembered: dict[str, dict[str, bytes]] = {}
+_remembered: dict[str, list[dict[str, bytes]]] = {}
 
 
 @dataclass
@@ -54,24 +54,25 @@ class WordEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words = _remembered.setdefault(definition, {})
+        self.memory = _remembered.setdefault(definition, [{}, {}])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.split() for text in texts]
-        new = set().union(*split).difference(self.words)
-        if len(self.words) + len(new) > REMEMBERED_WORDS:
-            self.words.clear()
-            new = set().union(*split)
-        parts = {word: _parts(word) for word in new}
-        unknown = list({part for pair in parts.values() for part in pair}.difference(self.words))
+        if len(self.memory[0]) > REMEMBERED_WORDS:
+            self.memory[:] = {}, self.memory[0]
+        words, older = self.memory
+        new = set().union(*split).difference(words)
+        words.update((word, older[word]) for word in new & older.keys())
+        parts = {word: _parts(word) for word in new if word not in words}
+        unknown = list({part for pair in parts.values() for part in pair}.difference(words))
         if unknown:
             encoded = self.tokenizer.encode(unknown, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(encoded.ids, dtype="<u4").tobytes()
             word = np.array(encoded.word_ids, dtype=np.int64)
             bounds = (np.searchsorted(word, np.arange(len(unknown) + 1)) * 4).tolist()
-            self.words.update((w, ids[a:b]) for w, a, b in zip(unknown, bounds, bounds[1:]))
-        self.words.update((word, b"".join(map(self.words.__getitem__, pair))) for word, pair in parts.items() if len(pair) > 1 or pair[0] != word)
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+            words.update((w, ids[a:b]) for w, a, b in zip(unknown, bounds, bounds[1:]))
+        words.update((word, b"".join(map(words.__getitem__, pair))) for word, pair in parts.items() if len(pair) > 1 or pair[0] != word)
+        return [b"".join(map(words.__getitem__, split_text)) for split_text in split]
 
 
 def _parts(word: str) -> tuple[str, ...]:
