@@ -37,6 +37,8 @@ NOISE_NAMES = set(
 )
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 NODES = StructType([StructField("host", StringType()), StructField("node", LongType()), StructField("kind", ByteType()), StructField("value", LongType())])
+#: Parts into which a host's pages are dealt, so that a large site is spread over tasks.
+HOST_PARTS = 64
 #: The node that stands for a whole page.
 PAGE = 0
 
@@ -190,7 +192,9 @@ def extract_main_text(pages: DataFrame, least_pages: int = 8, least_importance:
 
     source = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host_of(F.col("url")).alias("host"))
     templates = template_nodes(source.select("host", "html"), least_pages, least_importance)
-    joined = source.join(templates, "host", "left").select("page_id", "url", "html", F.col("template").cast(ArrayType(LongType())))
+    templates = templates.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    spread = source.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int"))
+    joined = spread.join(templates, ["host", "part"], "left").select("page_id", "url", "html", F.col("template").cast(ArrayType(LongType())))
     return joined.mapInArrow(read, shape)
 
 
