@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
 
 from landed_margin.llm.components import connected_components
-from landed_margin.llm.shared import arrow_rows, checkpointed, table
+from landed_margin.llm.shared import checkpointed, table
 from landed_margin.llm.shingles import GOLDEN, chunks, mixed, shingle_hashes
 
 REGISTERS, BANDS, ROWS = 128, 25, 5
@@ -63,8 +63,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for chunk in chunks(batch["text"].to_pylist()):
             for hashes in shingle_hashes(chunk, SHINGLE_WORDS):
-                elements, weights = np.unique(hashes, return_counts=True)
-                found.append(band_keys(prob_minhash(elements, weights.astype(float))) if len(elements) else [])
+                elements, counts = np.unique(hashes, return_counts=True)
+                found.append(band_keys(prob_minhash(elements, 1 + np.log(counts))) if len(elements) else [])
         yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["copy"], pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "copy", "bands"])
 
 
@@ -74,22 +74,15 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
 
 
-def _similar(threshold: float):
-    """Keeps the pairs (a, b) whose shingle sets have a Jaccard similarity of `threshold` or more."""
-    shape = StructType([StructField("a", LongType()), StructField("b", LongType())])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for a, b, left, right in zip(*(batch[name].to_pylist() for name in ("a", "b", "left", "right"))):
-                x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
-                if min(len(x), len(y)) >= threshold * max(len(x), len(y)):
-                    shared = len(np.intersect1d(x, y, assume_unique=True))
-                    if shared >= threshold * (len(x) + len(y) - shared) - 1e-9:
-                        rows.append((a, b))
-            yield arrow_rows(rows, shape)
-
-    return compare, shape
+def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The Jaccard similarity of every pair (a, b) of shingle sets."""
+    for batch in batches:
+        found = []
+        for left, right in zip(batch["left"].to_pylist(), batch["right"].to_pylist()):
+            x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+            shared = len(np.intersect1d(x, y, assume_unique=True))
+            found.append(shared / max(1, len(x) + len(y) - shared))
+        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(found, pa.float64())], names=["a", "b", "similarity"])
 
 
 def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -97,10 +90,11 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
 
     Documents are linked when their texts are equal, or their sets of five-word
     shingles have a Jaccard similarity of `threshold` or more; linked documents share
-    a class. Equal texts are sketched and compared as one. In every band, texts are
-    first compared with the one that shares most bands with others; texts that this
-    leaves in different classes are then compared with each other, so no candidate
-    pair between classes goes unchecked.
+    a class. Equal texts are compared as one. In every band, texts are first compared
+    with a hub, the one that shares most bands with others. Texts that this leaves in
+    different classes are then compared with each other, unless their distances from
+    the hub differ so much that they can't be similar (Jaccard distance obeys the
+    triangle inequality). So no candidate pair between classes is passed over.
 
     Null and empty texts are equal texts. Repeated rows give repeated results. Rows
     without doc_id are left out. Other columns are ignored.
@@ -118,32 +112,40 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
     members = checkpointed(banded.join(shared, "band"))
     central = members.groupBy("doc_id").agg(F.sum("size").alias("links"))
     members = members.select("doc_id", "band").join(central, "doc_id")
-    hubs = members.groupBy("band").agg(F.max(F.struct("links", (-F.col("doc_id")).alias("hub"))).alias("top"))
-    stars = members.join(hubs.select("band", (-F.col("top.hub")).alias("hub")), "band").where("hub != doc_id")
+    hubs = members.groupBy("band").agg((-F.max(F.struct("links", -F.col("doc_id"))).getField("col2")).alias("hub"))
+    members = checkpointed(members.select("doc_id", "band").join(hubs, "band"))
 
     sets = checkpointed(texts.join(central.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_shingle_sets, "doc_id long, shingles binary"))
-    compare, pair = _similar(threshold)
 
-    def verified(pairs: DataFrame) -> DataFrame:
+    def compared(pairs: DataFrame) -> DataFrame:
         left, right = (sets.select(F.col("doc_id").alias(key), F.col("shingles").alias(side)) for key, side in (("a", "left"), ("b", "right")))
-        unique = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        return unique.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, pair)
+        joined = _ordered(pairs).distinct().join(left, "a").join(right, "b").select("a", "b", "left", "right")
+        return joined.mapInArrow(_similarities, "a long, b long, similarity double")
 
-    links = checkpointed(verified(stars.select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))))
+    similar = F.col("similarity") >= threshold - 1e-9
+    stars = checkpointed(compared(members.where("hub != doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))))
+    links = stars.where(similar).select("a", "b")
     classes = connected_components(links).withColumnRenamed("node", "doc_id")
-    placed = members.select("doc_id", "band").join(classes, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    placed = members.join(classes, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    mixed_bands = sizes.groupBy("band").agg(F.count("*").alias("classes"), F.max(F.struct("n", "component")).alias("most")).where("classes > 1")
-    apart = checkpointed(placed.join(mixed_bands.select("band", F.col("most.component").alias("main")), "band"))
-    minor = apart.where("component != main").select("band", F.col("doc_id").alias("a"), F.col("component").alias("of_a"))
-    others = apart.select("band", F.col("doc_id").alias("b"), F.col("component").alias("of_b"))
-    across = minor.join(others, "band").where("of_a != of_b").select("a", "b")
-    classes = connected_components(links.unionByName(verified(across))).select(F.col("node").alias("doc_id"), "component")
+    split = sizes.groupBy("band").agg(F.count("*").alias("classes"), F.max(F.struct("n", "component")).alias("most")).where("classes > 1")
+    apart = placed.join(split.select("band", F.col("most.component").alias("main")), "band").withColumns({"a": F.least("doc_id", "hub"), "b": F.greatest("doc_id", "hub")})
+    apart = apart.join(stars, ["a", "b"], "left").withColumn("far", 1 - F.coalesce("similarity", F.lit(1.0)))
+    apart = checkpointed(apart.select("band", "doc_id", "component", "main", "far"))
+    minor = apart.where("component != main").select("band", F.col("doc_id").alias("a"), F.col("component").alias("of_a"), F.col("far").alias("far_a"))
+    others = apart.select("band", F.col("doc_id").alias("b"), F.col("component").alias("of_b"), F.col("far").alias("far_b"))
+    near = (F.abs(F.col("far_a") - F.col("far_b")) <= 1 - threshold + 1e-9) & (F.col("far_a") > 0) & (F.col("far_b") > 0)
+    across = minor.join(others, "band").where((F.col("of_a") != F.col("of_b")) & near).select("a", "b")
+    classes = connected_components(links.unionByName(compared(across).where(similar).select("a", "b"))).select(F.col("node").alias("doc_id"), "component")
 
     by_copy = copies.select("copy", "doc_id").join(classes, "doc_id", "left").select("copy", F.coalesce("component", "doc_id").alias("class_id"))
     return sketches.select("doc_id", "copy").join(by_copy, "copy").select("doc_id", "class_id")
 
 
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicate_classes(table(spark, folder, "documents"))
