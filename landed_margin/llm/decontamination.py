@@ -72,11 +72,11 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, threshold: flo
     per_document = checkpointed(starts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("windows")))
 
     window = documents.select("doc_id", "text").join(per_document, "doc_id").select("doc_id", words_of(F.col("text")).alias("words"), F.explode("windows").alias("w"))
-    window = window.select("doc_id", "w.*", shingles(F.slice("words", F.col("w.start") + 1, F.col("w.size"))).alias("hashes")).where("size(hashes) > 0")
+    window = window.select("doc_id", "w.*", shingles(F.slice("words", F.col("w.start") + 1, F.col("w.size"))).alias("hashes"))
 
     def indexed(rows: DataFrame) -> DataFrame:
-        marked = rows.withColumn("fingerprint", simhash(F.col("hashes"))).withColumn("hashes", numbered(F.col("hashes")))
-        return marked.withColumn("block", F.explode(blocks(F.col("fingerprint"), radius)))
+        marked = checkpointed(rows).where("size(hashes) > 0").withColumn("fingerprint", simhash(F.col("hashes"))).withColumn("hashes", numbered(F.col("hashes")))
+        return checkpointed(marked).withColumn("block", F.explode(blocks(F.col("fingerprint"), radius)))
 
     found = indexed(window).alias("d").join(indexed(items).alias("i"), ["size", "block"])
     close = F.bit_count(F.col("d.fingerprint").bitwiseXOR(F.col("i.fingerprint"))) <= radius
