@@ -209,8 +209,12 @@ def pack_documents(
     return placed.where("closed").select(PIECES.names).unionByName(left.mapInArrow(merge, PIECES))
 
 
-def packed_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+def tokenizer_definition(folder: str | None = None) -> str:
+    """The word-level tokenizer's definition, from a folder of tokenizers (by default TOKENIZER_DIR)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
-    path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    with open(path, encoding="utf-8") as file:
-        return pack_documents(table(spark, folder, "documents"), file.read())
+    return pack_documents(table(spark, folder, "documents"), tokenizer_definition())

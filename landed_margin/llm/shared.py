@@ -16,16 +16,20 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """df, computed once and stored in the session's shared checkpoint folder.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder, which `spark.checkpoint.dir` names.
 
-    The stored rows survive lost executors. The folder is the one that
-    `spark.checkpoint.dir` names; a session without one (a local run) gets a
-    temporary folder.
+    A session without one (a local run) gets a temporary folder.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(context.getConf().get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """df, computed once and stored in the shared checkpoint folder, where it survives lost executors."""
+    checkpoint_folder(df.sparkSession)
     return df.checkpoint()
 
 
