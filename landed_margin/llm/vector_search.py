@@ -99,7 +99,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 20
 
         return assign
 
-    assigned = "vec_id long, embedding array<double>, lists array<int>"
+    assigned = "vec_id long, embedding array<double>, lists array<long>"
     listed = vectors.mapInArrow(lists_of(1, True), assigned).select("vec_id", "embedding", F.col("lists")[0].alias("list"))
     sizes = {row["list"]: row["n"] for row in listed.groupBy("list").agg(F.count("*").alias("n")).collect()}
     parts = F.array(*(F.lit(-(-sizes.get(k, 0) // VECTORS)) for k in range(len(centroids))))[F.col("list")]
