@@ -88,10 +88,10 @@ def remove_repeated_lines(documents: DataFrame, distance: int = 1, least_length:
     doc_id are treated alike.
     """
     texts = documents.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
-    places = repeated_lines(texts, distance, least_length).withColumnRenamed("doc_id", "_doc_id")
-    joined = documents.join(places, F.col("doc_id") == F.col("_doc_id"), "left")
-    kept = F.filter(F.split("text", "\n", -1), lambda line, place: ~F.array_contains("places", place))
-    text = F.when(F.col("places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
+    places = repeated_lines(texts, distance, least_length).select(F.col("doc_id").alias("_repeat_in"), F.col("places").alias("_repeats"))
+    joined = documents.join(places, F.col("doc_id") == F.col("_repeat_in"), "left")
+    kept = F.filter(F.split("text", "\n", -1), lambda line, place: ~F.array_contains("_repeats", place))
+    text = F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     return joined.select(*(text.alias(name) if name == "text" else F.col(f"`{name}`") for name in documents.columns))
 
 
