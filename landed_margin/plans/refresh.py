@@ -1,7 +1,7 @@
 """Incremental refresh of the stored fact as new order-line uploads land.
 
 Each batch of newly landed lines is cleaned, and every order it touches is
-costed again from all of its stored lines plus the new ones, because a late
+costed again from all of its lines landed so far, because a late
 shipment-rated line changes the freight of the order's earlier lines. Only
 the (region, month) partitions holding touched orders are rewritten. The
 batch's progress is part of the same manifest commit as the new rows, so a
@@ -31,23 +31,24 @@ class BatchChange:
     added: DataFrame
 
 
-def apply_batch(store: FactStore, new_clean: DataFrame, products: DataFrame, tariffs: DataFrame,
+def apply_batch(store: FactStore, new_clean: DataFrame, landed_clean: DataFrame, products: DataFrame, tariffs: DataFrame,
                 meta: dict[str, str], cfg: CostingConfig = DEFAULT_CONFIG,
                 on_change=None) -> int:
     """Merge one batch of clean lines into the stored fact; returns the version.
 
+    ``landed_clean`` holds all clean lines landed so far, the batch included.
+    The orders that the batch touches are costed anew from those lines, and
+    replace their stored rows, so applying a batch twice changes nothing.
+
     ``on_change(change)``, when given, runs before the commit with the rows
     the batch replaces and adds, e.g. to maintain running totals whose
     location it returns in a dict merged into the commit's ``meta``.
     """
-    spark = store.spark
-    new_clean = new_clean.select(*CLEAN_LINE_COLUMNS).persist()
+    touched = new_clean.select("order_id").distinct().persist()
+    old_rows = store.read().join(touched, "order_id", "left_semi").persist()
+    lines = landed_clean.select(*CLEAN_LINE_COLUMNS).join(touched, "order_id", "left_semi")
+    recomputed = cost_lines(lines, products, tariffs, cfg).persist()
     try:
-        touched = new_clean.select("order_id").distinct()
-        current = store.read()
-        old_rows = current.join(touched, "order_id", "left_semi").persist()
-        recomputed = cost_lines(old_rows.select(*CLEAN_LINE_COLUMNS).unionByName(new_clean),
-                                products, tariffs, cfg).persist()
         affected = (recomputed.select("region", "month")
                     .unionByName(old_rows.select("region", "month")).distinct())
         kept = store.read_partitions(affected).join(touched, "order_id", "left_anti")
@@ -56,13 +57,10 @@ def apply_batch(store: FactStore, new_clean: DataFrame, products: DataFrame, tar
             meta.update(on_change(BatchChange(old_rows, recomputed)) or {})
         if recomputed.isEmpty():
             return store.record(meta)
-        version = store.replace_partitions(kept.unionByName(recomputed), meta)
-        old_rows.unpersist()
-        recomputed.unpersist()
-        return version
+        return store.replace_partitions(kept.unionByName(recomputed), meta)
     finally:
-        new_clean.unpersist()
-        del spark
+        for cached in (recomputed, old_rows, touched):
+            cached.unpersist()
 
 
 def landing_periods(lines: DataFrame, unit: str) -> list:
@@ -82,18 +80,24 @@ def refresh_fact(spark: SparkSession, source_dir: str, root: str, unit: str = "q
     src = read_sources(spark, source_dir)
     products = impute_sack_capacity(src.product_master, cfg)
     store = FactStore(spark, f"{root}/sales_fact")
-    done = store.meta().get("batch_start")
+    progress = store.meta()
+    done = progress.get("batch_start")
     periods = landing_periods(src.order_lines, unit)
-    period = F.date_trunc(unit, F.col("loaded_at")).cast("timestamp_ntz")
+    at = lambda moment: F.lit(str(moment)).cast("timestamp_ntz")
     ran = 0
-    for start in periods:
-        if done is not None and str(start) <= done:
+    for start, end in zip(periods, [*periods[1:], None]):
+        # The last stored period runs again if more of its lines have landed since.
+        if done is not None and str(start) < done:
             continue
         if max_batches is not None and ran >= max_batches:
             break
-        batch = src.order_lines.where(period == F.lit(start))
-        apply_batch(store, clean_order_lines(batch, cfg), products, src.freight_tariffs,
-                    {"batch_start": str(start)}, cfg)
+        landed = src.order_lines if end is None else src.order_lines.where(F.col("loaded_at") < at(end))
+        batch = landed.where(F.col("loaded_at") >= at(start))
+        count = str(batch.count())
+        if str(start) == done and count == progress.get("batch_lines"):
+            continue
+        apply_batch(store, clean_order_lines(batch, cfg), clean_order_lines(landed, cfg),
+                    products, src.freight_tariffs, {"batch_start": str(start), "batch_lines": count}, cfg)
         ran += 1
     return store
 

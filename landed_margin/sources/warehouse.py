@@ -20,6 +20,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,7 +45,7 @@ def shared_dir(spark: SparkSession) -> str:
     On a local session without one, a private temporary folder is created and
     set as the checkpoint folder; on a cluster the setting is required.
     """
-    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
@@ -90,8 +91,10 @@ class FactStore:
     def _manifests(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(_VERSIONED_MANIFEST_SCHEMA).parquet(self.manifest_root)
-        except Exception:  # no version committed yet
-            return None
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":  # no version committed yet
+                return None
+            raise
 
     def current_version(self) -> int:
         """Latest committed version, 0 before the first commit."""
@@ -187,7 +190,8 @@ class FactStore:
         marker = self.spark.createDataFrame([(None, None, None, dict(meta or {}))], _ENTRY_SCHEMA)
         (entries.select("region", "month", "location", F.lit(None).cast("map<string,string>").alias("meta"))
          .unionByName(marker).coalesce(1)
-         .write.parquet(f"{self.manifest_root}/v={version:012d}"))
+         # An interrupted commit leaves a folder without rows; the next one takes another beside it.
+         .write.parquet(f"{self.manifest_root}/v={version:012d}/commit={new_write_id()}"))
         return version
 
     def replace_all(self, fact: DataFrame, meta: dict[str, str] | None = None) -> int:

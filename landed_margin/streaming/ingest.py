@@ -29,6 +29,11 @@ def order_line_stream(spark: SparkSession, folder: str, pattern: str = "*",
     return conform(raw, "order_lines", missing_to_null=True)
 
 
+def order_line_files(source_dir: str) -> str:
+    """A pattern for the order lines of a source folder, stored as one file or as a folder of part files."""
+    return f"{source_dir.rstrip('/')}/order_lines.parque[t]"
+
+
 def run_ingest(spark: SparkSession, folder: str, root: str, pattern: str = "*",
                cfg: CostingConfig = DEFAULT_CONFIG, files_per_batch: int = 1) -> tuple[str, str]:
     """Process every upload landed in ``folder`` so far and stop; returns the
@@ -52,5 +57,5 @@ def run_ingest(spark: SparkSession, folder: str, root: str, pattern: str = "*",
 def streaming_order_line_ingest(spark: SparkSession, source_dir: str, state: str | None = None) -> DataFrame:
     """Stream the source folder's order lines through cleaning; returns the clean lines."""
     root = state or state_root(spark, "ingest", source_dir)
-    clean_path, _ = run_ingest(spark, source_dir, root, pattern="order_lines.parquet")
+    clean_path, _ = run_ingest(spark, order_line_files(source_dir), root)
     return spark.read.schema(CLEAN_LINE_SCHEMA).parquet(clean_path)

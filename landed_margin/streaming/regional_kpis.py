@@ -17,15 +17,18 @@ from landed_margin.config import DEFAULT_CONFIG, CostingConfig
 from landed_margin.functions.numbers import FIXED_POINT_SCALE, fixed_point, weighted_margin
 from landed_margin.operators.cleaning import clean_order_lines, impute_sack_capacity
 from landed_margin.plans.refresh import BatchChange, apply_batch
+from landed_margin.schema import CLEAN_LINE_SCHEMA
 from landed_margin.sources.readers import read_sources
 from landed_margin.sources.warehouse import FactStore, new_write_id, state_root
-from landed_margin.streaming.ingest import order_line_stream
+from landed_margin.streaming.ingest import order_line_files, order_line_stream
 
 MEASURES = ("qty", "revenue", "landed_cost", "gross_profit")
 TOTALS_SCHEMA = T.StructType(
     [T.StructField("region", T.StringType(), True), T.StructField("lines", T.LongType(), True)]
     + [T.StructField(f"{m}_fp", T.DecimalType(38, 0), True) for m in MEASURES])
 
+LANDED_SCHEMA = T.StructType(CLEAN_LINE_SCHEMA.fields + [T.StructField("batch", T.LongType()), T.StructField("copy", T.StringType())])
+
 
 def _per_region(rows: DataFrame, sign: int) -> DataFrame:
     return rows.groupBy("region").agg(
@@ -62,11 +65,12 @@ def kpis_from_totals(totals: DataFrame) -> DataFrame:
 
 def run_regional_kpis(spark: SparkSession, source_dir: str, root: str, cfg: CostingConfig = DEFAULT_CONFIG,
                       files_per_batch: int = 1, uploads: str | None = None,
-                      pattern: str = "order_lines.parquet") -> FactStore:
+                      pattern: str = "*") -> FactStore:
     """Stream the landed order lines into the fact and the totals, then stop.
 
     Masters come from ``source_dir``; uploads are the files matching
-    ``pattern`` in ``uploads`` (default: ``source_dir`` itself)."""
+    ``pattern`` in ``uploads`` (default: the order lines of ``source_dir``).
+    Clean lines are kept beside the fact, to cost touched orders anew."""
     src = read_sources(spark, source_dir)
     products = impute_sack_capacity(src.product_master, cfg)
     tariffs = src.freight_tariffs
@@ -77,11 +81,16 @@ def run_regional_kpis(spark: SparkSession, source_dir: str, root: str, cfg: Cost
         if int(meta.get("stream_batch", "-1")) >= batch_id:
             return  # already stored before a restart
         previous = meta.get("kpi_totals")
-        apply_batch(store, clean_order_lines(batch, cfg), products, tariffs,
+        # A batch that runs again after a stop is written again; its latest copy counts.
+        clean_order_lines(batch, cfg).write.parquet(f"{root}/landed/batch={batch_id}/copy={new_write_id()}")
+        stored = spark.read.schema(LANDED_SCHEMA).parquet(f"{root}/landed")
+        latest = stored.groupBy("batch").agg(F.max("copy").alias("copy"))
+        landed = stored.join(latest, ["batch", "copy"], "left_semi")
+        apply_batch(store, landed.where(F.col("batch") == batch_id), landed, products, tariffs,
                     {"stream_batch": str(batch_id)}, cfg,
                     on_change=lambda change: {"kpi_totals": update_totals(spark, root, previous, change)})
 
-    lines = order_line_stream(spark, uploads or source_dir, pattern, files_per_batch)
+    lines = order_line_stream(spark, uploads or order_line_files(source_dir), pattern, files_per_batch)
     (lines.writeStream.foreachBatch(merge)
      .option("checkpointLocation", f"{root}/_checkpoints/regional_kpis")
      .trigger(availableNow=True).start().awaitTermination())
