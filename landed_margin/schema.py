@@ -33,7 +33,7 @@ CUSTOMER_FIELDS = [
 
 # Columns a source must have; the rest of a declared schema is optional.
 REQUIRED = {
-    "order_lines": ["order_id", "customer_id", "product_id", "order_date", "city", "qty", "unit_price", "unit_cost", "line_total"],
+    "order_lines": ["order_id", "customer_id", "product_id", "order_date", "qty", "unit_price", "unit_cost", "line_total"],
     "product_master": ["product_id", "unit_weight_g", "units_per_sack"],
     "freight_tariffs": ["city", "freight_rate", "rate_basis"],
     "customer_master": [],
