@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landed_margin.llm.shared import checkpointed, table
+from landed_margin.llm.shared import stored, table
 
 
 def _segment_start(length: Column, number: int, segments: int) -> Column:
@@ -53,28 +53,29 @@ def repeated_lines(documents: DataFrame, distance: int = 1, least_length: int =
     """The places of lines to remove: doc_id, places (an array of line numbers from 0)."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("place", "line")).where(F.length("line") >= least_length)
     lines = lines.withColumn("line_id", F.xxhash64("line"))
-    keyed = lines.select("line_id", "doc_id", "place", index_keys(F.col("line"), distance).alias("index"), probe_keys(F.col("line"), distance).alias("probe"))
-    distinct = checkpointed(
-        keyed.groupBy("line_id").agg(F.min("doc_id").alias("doc_id"), F.min_by("place", F.struct("doc_id", "place")).alias("place"), F.first("index").alias("index"), F.first("probe").alias("probe"))
+    at = F.struct("doc_id", "place")
+    keyed = lines.select("line_id", at.alias("first"), index_keys(F.col("line"), distance).alias("index"), probe_keys(F.col("line"), distance).alias("probe"))
+    distinct = stored(
+        keyed.groupBy("line_id").agg(F.min("first").alias("first"), F.first("index").alias("index"), F.first("probe").alias("probe"))
     )
     indexed = distinct.select(F.col("line_id").alias("a"), F.explode("index").alias("key"))
     probing = distinct.select(F.col("line_id").alias("b"), F.explode("probe").alias("key"))
-    pairs = checkpointed(indexed.join(probing, "key").where("a != b").select("a", "b").distinct())
+    pairs = stored(indexed.join(probing, "key").where("a != b").select("a", "b").distinct())
 
     ids = pairs.select(F.col("a").alias("line_id")).unionByName(pairs.select(F.col("b").alias("line_id"))).distinct()
-    wanted = distinct.join(ids, "line_id", "left_semi").select("line_id", "doc_id", "place")
-    per_document = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line_id", "place")).alias("wanted"))
+    wanted = distinct.join(ids, "line_id", "left_semi").select("line_id", "first.*")
+    per_document = stored(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line_id", "place")).alias("wanted")))
     found = documents.join(per_document, "doc_id").select("doc_id", F.split("text", "\n", -1).alias("lines"), F.explode("wanted").alias("at"))
-    texts = checkpointed(found.select(F.col("at.line_id").alias("line_id"), F.struct("doc_id", "at.place").alias("first"), F.get("lines", F.col("at.place")).alias("line")))
+    texts = stored(found.select(F.col("at.line_id").alias("line_id"), F.struct("doc_id", "at.place").alias("first"), F.get("lines", F.col("at.place")).alias("line")))
     side = lambda name: texts.select(F.col("line_id").alias(name), F.col("first").alias(f"{name}_first"), F.col("line").alias(f"{name}_line"))
     close = F.levenshtein("a_line", "b_line", distance) >= 0
     similar = pairs.join(side("a"), "a").join(side("b"), "b").where(close)
     later = similar.select(F.when(F.col("a_first") < F.col("b_first"), F.col("b")).otherwise(F.col("a")).alias("line_id")).distinct()
 
-    firsts = distinct.select("line_id", F.struct("doc_id", "place").alias("first")).join(later.withColumn("copied", F.lit(True)), "line_id", "left")
+    firsts = distinct.select("line_id", "first").join(later.withColumn("copied", F.lit(True)), "line_id", "left")
     repeated = lines.select("line_id", "doc_id", "place").join(firsts, "line_id")
-    removed = repeated.where(F.col("copied") | (F.struct("doc_id", "place") != F.col("first")))
-    return removed.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    removed = repeated.where(F.col("copied") | (at != F.col("first")))
+    return stored(removed.groupBy("doc_id").agg(F.collect_set("place").alias("places")))
 
 
 def remove_repeated_lines(documents: DataFrame, distance: int = 1, least_length: int = 20) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -33,6 +35,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """df, written as Parquet in the shared checkpoint folder and read again.
+
+    Unlike a checkpoint it is compressed, and Spark knows its size when it plans joins.
+    """
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_folder(spark), f"table-{uuid.uuid4()}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def arrow_rows(rows: Sequence[tuple], schema: StructType) -> pa.RecordBatch:
     """The rows as one Arrow batch of that schema."""
     columns = zip(*rows) if rows else [()] * len(schema)
