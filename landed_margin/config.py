@@ -38,9 +38,6 @@ class CostingConfig:
     top_k: int = 5
     month_names: tuple[str, ...] = MONTH_NAMES_ID
     missing_markers: tuple[str, ...] = MISSING_MARKERS
-    # A master sheet is broadcast to the order-line join only when it has at
-    # most this many rows; beyond it Spark shuffles both sides instead.
-    broadcast_max_rows: int = 2_000_000
 
 
 DEFAULT_CONFIG = CostingConfig()

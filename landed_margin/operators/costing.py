@@ -19,7 +19,6 @@ from landed_margin.operators.cleaning import (
     clean_order_lines,
     impute_sack_capacity,
 )
-from landed_margin.operators.sizing import broadcast_if_small
 from landed_margin.schema import ALLOCATED_COLUMNS, ENRICHED_COLUMNS, FACT_COLUMNS
 from landed_margin.sources.readers import SourceTables
 
@@ -53,8 +52,8 @@ def enrich_lines(lines: DataFrame, products: DataFrame, tariffs: DataFrame,
 
     Both joins are left joins, so an unmatched line is kept once with default
     costing (capacity 1, rate 0), and a key listed twice in a master yields
-    the line twice. A null city matches a null tariff city. The masters are
-    broadcast after a size check, so the order lines never shuffle here.
+    the line twice. A null city matches a null tariff city. Spark broadcasts
+    masters that are small in bytes, so the order lines don't shuffle then.
     """
     prod = products.select("product_id", "units_per_sack", "unit_weight_g")
     tar = tariffs.select(
@@ -63,9 +62,8 @@ def enrich_lines(lines: DataFrame, products: DataFrame, tariffs: DataFrame,
         "rate_basis", "freight_payer", "carrier",
     )
     joined = (lines
-              .join(broadcast_if_small(prod, cfg.broadcast_max_rows), "product_id", "left")
-              .join(broadcast_if_small(tar, cfg.broadcast_max_rows),
-                    F.col("city").eqNullSafe(F.col("tariff_city")), "left"))
+              .join(prod, "product_id", "left")
+              .join(tar, F.col("city").eqNullSafe(F.col("tariff_city")), "left"))
     return joined.withColumns({
         "units_per_sack": F.coalesce(F.col("units_per_sack"), F.lit(cfg.fallback_capacity)),
         "freight_rate": F.coalesce(F.col("freight_rate"), F.lit(0.0)),

@@ -57,6 +57,12 @@ def customer_loyalty_view(fact: DataFrame) -> DataFrame:
                  distinct_list(_col("model"), ",").alias("favourite_models")))
 
 
+def publish(name: str, df: DataFrame) -> DataFrame:
+    """Make ``df`` readable as the session temporary view ``name``; returns it."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def register_views(fact: DataFrame, prefix: str = "") -> dict[str, DataFrame]:
     """Publish the three views as session temporary views named
     ``<prefix>regional_profitability`` etc.; returns them by name."""
@@ -65,9 +71,7 @@ def register_views(fact: DataFrame, prefix: str = "") -> dict[str, DataFrame]:
         "product_region_fit": product_region_fit_view(fact),
         "customer_loyalty": customer_loyalty_view(fact),
     }
-    for name, df in views.items():
-        df.createOrReplaceTempView(f"{prefix}{name}")
-    return views
+    return {name: publish(f"{prefix}{name}", df) for name, df in views.items()}
 
 
 REGIONAL_PROFITABILITY_VIEW_SQL = f"""WITH {SLICE_CTES}

@@ -278,12 +278,12 @@ def loyalty_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- published views ------------------------------------------------------
 
 def regional_profitability_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.regional_profitability_view(_fact(spark, source_dir, DEFAULT_CONFIG))
+    return views.publish("regional_profitability", views.regional_profitability_view(_fact(spark, source_dir, DEFAULT_CONFIG)))
 
 
 def product_region_fit_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.product_region_fit_view(_fact(spark, source_dir, DEFAULT_CONFIG))
+    return views.publish("product_region_fit", views.product_region_fit_view(_fact(spark, source_dir, DEFAULT_CONFIG)))
 
 
 def customer_loyalty_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.customer_loyalty_view(_fact(spark, source_dir, DEFAULT_CONFIG))
+    return views.publish("customer_loyalty", views.customer_loyalty_view(_fact(spark, source_dir, DEFAULT_CONFIG)))

@@ -1,9 +1,8 @@
-"""Plan checks: no Python in the hot path, masters broadcast after a size check,
+"""Plan checks: no Python in the hot path, small masters broadcast,
 allocation never windows over lines, and stored reads prune partitions."""
 
 import pytest
 
-from landed_margin.operators.sizing import broadcast_if_small
 from landed_margin.plans import jobs
 
 
@@ -36,8 +35,9 @@ def test_masters_are_broadcast(spark, data_dir):
     assert text.count("BroadcastHashJoin") >= 2 or "BroadcastExchange" in text
 
 
-def test_broadcast_only_below_limit(spark):
-    df = spark.range(10)
-    assert "broadcast" in broadcast_if_small(df, 10)._jdf.queryExecution().analyzed().toString().lower() \
-        or broadcast_if_small(df, 10) is not df
-    assert broadcast_if_small(df, 5) is df
+@pytest.mark.data
+@pytest.mark.parametrize("name", ["regional_profitability", "product_region_fit", "customer_loyalty"])
+def test_view_jobs_publish_their_view(spark, data_dir, name):
+    spark.catalog.dropTempView(name)
+    df = getattr(jobs, f"{name}_view")(spark, f"{data_dir}/sf0.001")
+    assert spark.table(name).columns == df.columns
