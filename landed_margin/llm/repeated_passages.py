@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landed_margin.llm.shared import checkpointed, table
+from landed_margin.llm.shared import stored, table
 from landed_margin.llm.shingles import GOLDEN, mixed
 
 ANCHOR = 24
@@ -77,7 +77,7 @@ def repeated_starts(texts: DataFrame, length: int) -> DataFrame:
 
     anchored = texts.mapInArrow(anchors, "anchor long, doc_id long")
     shared = anchored.groupBy("anchor").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    wanted = anchored.join(shared.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    wanted = stored(anchored.join(shared.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")))
     candidates = texts.join(wanted, "doc_id").select("doc_id", "text", "anchors").mapInArrow(strings, "string long, doc_id long, start long")
     first = candidates.groupBy("string").agg(F.min("doc_id").alias("least"))
     return candidates.join(first, "string").where("least < doc_id").groupBy("doc_id").agg(F.collect_list("start").alias("starts"))
@@ -93,10 +93,10 @@ def remove_repeated_passages(documents: DataFrame, length: int = 50) -> DataFram
     """
     texts = documents.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     copies = texts.groupBy(F.md5(F.col("text").cast("binary")).alias("copy")).agg(F.min("doc_id").alias("doc_id"))
-    firsts = checkpointed(copies.select("doc_id").distinct())
+    firsts = stored(copies.select("doc_id").distinct())
     distinct = texts.join(firsts, "doc_id", "left_semi")
-    starts = checkpointed(repeated_starts(distinct, length)).unionByName(firsts.select("doc_id", F.array().cast("array<bigint>").alias("starts")))
-    starts = starts.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    starts = stored(repeated_starts(distinct, length)).unionByName(firsts.select("doc_id", F.array().cast("array<bigint>").alias("starts")))
+    starts = stored(starts.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
