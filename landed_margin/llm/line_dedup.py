@@ -1,9 +1,11 @@
 """Removing lines that an earlier line repeats, exactly or up to a few typed characters.
 
-Lines within edit distance d are found by cutting the earlier-indexed line into d + 1
-segments: at least one of them must occur unchanged, near its old place, in the other
-line. Segments are matched by length, number and hash, and matches are verified by
-Spark's banded edit distance. Everything runs as column expressions and joins.
+The longer a line, the more edits are allowed. Lines within d edits are found by d + 1
+segments of the shorter line, one half of them counted from its start and the other
+from its end. One half holds fewer edits than segments, so one of its segments occurs
+unchanged in the other line, moved by no more places than segments lie outside it.
+Segments are matched by hash, and matches are verified by Spark's banded edit distance.
+Everything runs as column expressions and joins.
 """
 
 from __future__ import annotations
@@ -13,62 +15,68 @@ from pyspark.sql import functions as F
 
 from landed_margin.llm.shared import stored, table
 
+#: Lines of this length and more are cut into segments of one size.
+LONGEST_BASE = 2000
 
-def _segment_start(length: Column, number: int, segments: int) -> Column:
-    """Where segment `number` (from 0) of a line of that length begins (from 0): lengths differ by one at most, longer ones last."""
-    short = F.floor(length / segments)
-    return short * number + F.greatest(F.lit(0), number - (segments - length % segments))
 
+def base_length(length: Column, per_edit: int, most_edits: int) -> Column:
+    """The least length of the class that a line belongs to; null for lines too short for an edit.
 
-def _key(line: Column, length: Column, number: int, start: Column, size: Column) -> Column:
-    return F.xxhash64(length, F.lit(number), F.substring(line, (start + 1).cast("int"), size.cast("int")))
-
-
-def index_keys(line: Column, distance: int) -> Column:
-    """A key for each of the line's segments."""
-    length, segments = F.length(line), distance + 1
-    bounds = [_segment_start(length, i, segments) for i in range(segments)] + [length]
-    return F.array(*(_key(line, length, i, bounds[i], bounds[i + 1] - bounds[i]) for i in range(segments)))
-
-
-def probe_keys(line: Column, distance: int) -> Column:
-    """Keys of all substrings that can equal a segment of a line as long or up to `distance` shorter.
-
-    A segment moves by as many places as edits lie before it, and by the difference in
-    length less those after it; only starts that leave enough edits for both count.
+    Lines of a class share their number of edits and their segments' size.
     """
-    length, segments, keys = F.length(line), distance + 1, []
-    for shorter in range(distance + 1):
-        other = length - shorter
-        bounds = [_segment_start(other, i, segments) for i in range(segments)] + [other]
-        for i in range(segments):
-            after = distance - i
-            for shift in range(max(-i, shorter - after), min(i, shorter + after) + 1):
-                start = bounds[i] + shift
-                keys.append(F.when((start >= 0) & (other >= segments), _key(line, other, i, start, bounds[i + 1] - bounds[i])))
+    bases, base = [], per_edit
+    while base < LONGEST_BASE:
+        bases.append(base)
+        step = base + max(base // 4, most_edits + 1)
+        base = min(step, (base // per_edit + 1) * per_edit) if base < per_edit * most_edits else step
+    found = F.lit(None).cast("int")
+    for base in bases:
+        found = F.when(length >= base, base).otherwise(found)
+    return found
+
+
+def allowed_edits(base: Column, per_edit: int, most_edits: int) -> Column:
+    return F.least(F.floor(base / per_edit), F.lit(most_edits)).cast("int")
+
+
+def segment_keys(line: Column, base: Column, edits: Column, most_edits: int, moved: bool) -> Column:
+    """Keys of the line's segments; if `moved`, also of all places to which edits can have moved a segment."""
+    size = F.floor(base / (edits + 1)).cast("int")
+    at_start = F.floor(edits / 2) + 1
+    keys = []
+    for number in range(most_edits // 2 + 1):
+        for shift in range(-number, number + 1) if moved else [0]:
+            head = size * number + shift + 1
+            tail = F.length(line) - size * (number + 1) + shift + 1
+            for side, start, count in (("head", head, at_start), ("tail", tail, edits + 1 - at_start)):
+                key = F.xxhash64(base, F.lit(side), F.lit(number), F.substring(line, start, size))
+                keys.append(F.when((number < count) & (start > 0), key))
     return F.array_distinct(F.array_compact(F.array(*keys)))
 
 
-def repeated_lines(documents: DataFrame, distance: int = 1, least_length: int = 20) -> DataFrame:
+def repeated_lines(documents: DataFrame, per_edit: int = 20, most_edits: int = 5) -> DataFrame:
     """The places of lines to remove: doc_id, places (an array of line numbers from 0)."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("place", "line")).where(F.length("line") >= least_length)
+    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("place", "line")).where(F.col("line").rlike(r"\S"))
     lines = lines.withColumn("line_id", F.xxhash64("line"))
     at = F.struct("doc_id", "place")
-    keyed = lines.select("line_id", at.alias("first"), index_keys(F.col("line"), distance).alias("index"), probe_keys(F.col("line"), distance).alias("probe"))
-    distinct = stored(
-        keyed.groupBy("line_id").agg(F.min("first").alias("first"), F.first("index").alias("index"), F.first("probe").alias("probe"))
-    )
-    indexed = distinct.select(F.col("line_id").alias("a"), F.explode("index").alias("key"))
-    probing = distinct.select(F.col("line_id").alias("b"), F.explode("probe").alias("key"))
-    pairs = stored(indexed.join(probing, "key").where("a != b").select("a", "b").distinct())
-
-    ids = pairs.select(F.col("a").alias("line_id")).unionByName(pairs.select(F.col("b").alias("line_id"))).distinct()
-    wanted = distinct.join(ids, "line_id", "left_semi").select("line_id", "first.*")
-    per_document = stored(wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line_id", "place")).alias("wanted")))
-    found = documents.join(per_document, "doc_id").select("doc_id", F.split("text", "\n", -1).alias("lines"), F.explode("wanted").alias("at"))
-    texts = stored(found.select(F.col("at.line_id").alias("line_id"), F.struct("doc_id", "at.place").alias("first"), F.get("lines", F.col("at.place")).alias("line")))
+    distinct = stored(lines.groupBy("line_id").agg(F.min(at).alias("first"), F.first("line").alias("line")))
+
+    length, base = F.length("line"), F.col("base")
+    edits = allowed_edits(base, per_edit, most_edits)
+    own = base_length(length, per_edit, most_edits)
+    shorter = base_length(length - allowed_edits(own, per_edit, most_edits), per_edit, most_edits)
+    indexed = distinct.withColumn("base", own).where("base is not null")
+    indexed = indexed.select(F.col("line_id").alias("a"), length.alias("a_length"), edits.alias("edits"), F.explode(segment_keys(F.col("line"), base, edits, most_edits, False)).alias("key"))
+    probing = distinct.withColumn("base", F.explode(F.array_distinct(F.array_compact(F.array(own, shorter)))))
+    probing = probing.select(F.col("line_id").alias("b"), length.alias("b_length"), F.explode(segment_keys(F.col("line"), base, edits, most_edits, True)).alias("key"))
+    longer = F.col("b_length") - F.col("a_length")
+    once = ((longer > 0) & (longer <= F.col("edits"))) | ((longer == 0) & (F.col("a") < F.col("b")))
+    pairs = stored(indexed.join(probing, "key").where(once).select("a", "b", "edits").distinct())
+
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    texts = stored(distinct.join(ids, "line_id", "left_semi"))
     side = lambda name: texts.select(F.col("line_id").alias(name), F.col("first").alias(f"{name}_first"), F.col("line").alias(f"{name}_line"))
-    close = F.levenshtein("a_line", "b_line", distance) >= 0
+    close = F.levenshtein("a_line", "b_line", most_edits).between(0, F.col("edits"))
     similar = pairs.join(side("a"), "a").join(side("b"), "b").where(close)
     later = similar.select(F.when(F.col("a_first") < F.col("b_first"), F.col("b")).otherwise(F.col("a")).alias("line_id")).distinct()
 
@@ -78,18 +86,19 @@ def repeated_lines(documents: DataFrame, distance: int = 1, least_length: int =
     return stored(removed.groupBy("doc_id").agg(F.collect_set("place").alias("places")))
 
 
-def remove_repeated_lines(documents: DataFrame, distance: int = 1, least_length: int = 20) -> DataFrame:
+def remove_repeated_lines(documents: DataFrame, per_edit: int = 20, most_edits: int = 5) -> DataFrame:
     """The documents without lines that repeat an earlier line.
 
-    A line repeats another that comes earlier, by doc_id and place, if at most
-    `distance` characters have to be inserted, deleted or replaced between them. Lines
-    shorter than `least_length` are kept: they say too little to be boilerplate. Every row stays, with
+    A line repeats another that comes earlier, by doc_id and place, if they are equal or
+    few characters have to be inserted, deleted or replaced between them: one for every
+    `per_edit` characters of the shorter line, and `most_edits` at most. Blank lines are
+    kept, as they part paragraphs. Every row stays, with
     all its columns in their order; a text whose lines all go becomes empty. A null
     text stays null, and rows with a null doc_id stay as they are. Rows that repeat a
     doc_id are treated alike.
     """
     texts = documents.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
-    places = repeated_lines(texts, distance, least_length).select(F.col("doc_id").alias("_repeat_in"), F.col("places").alias("_repeats"))
+    places = repeated_lines(texts, per_edit, most_edits).select(F.col("doc_id").alias("_repeat_in"), F.col("places").alias("_repeats"))
     joined = documents.join(places, F.col("doc_id") == F.col("_repeat_in"), "left")
     kept = F.filter(F.split("text", "\n", -1), lambda line, place: ~F.array_contains("_repeats", place))
     text = F.when(F.col("_repeats").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
