@@ -27,6 +27,9 @@ ALLOWED = [
     r"(?i)example|placeholder|changeme|dummy|xxxx",
     r"^([A-Za-z]{2,}|[0-9]{1,4})([-_/=+]+([A-Za-z]{2,}|[0-9]{1,4}))*[-_/=+]*$",
 ]
+#: Classes of characters and the peak entropy, in bits, that 99 of 100 random strings of 20 such characters reach.
+#: A string belongs to the first class that fits.
+CLASS_BITS = {r"^[0-9a-fA-F]+$": 2.9, r"^[^A-Z]+$": 3.4, r"^[^a-z]+$": 3.3, r"": 3.6}
 SPAN = "array<struct<start:bigint,kind:int,end:bigint>>"
 
 
@@ -71,13 +74,13 @@ def peak_entropy(text: Column, width: int = 20) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(text)), F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("peak")), move, lambda state: state.peak)
 
 
-def find_secrets(texts: DataFrame, hex_bits: float = 3.0, key_bits: float = 3.8) -> DataFrame:
+def find_secrets(texts: DataFrame, class_bits: dict[str, float] = CLASS_BITS) -> DataFrame:
     """Add `secrets` to rows with a `text`: an array of (start, kind, end), sorted.
 
     `kind` is a place in KINDS. Assigned values, access keys and long hexadecimal
     strings are found by their form; a match counts whole, and matches of one kind
-    don't overlap. Other strings count when their peak entropy reaches `hex_bits` (only
-    hexadecimal digits) or `key_bits` (any), unless ALLOWED covers them or a form has
+    don't overlap. Other strings count when their peak entropy reaches that of their
+    class of characters in `class_bits`, unless ALLOWED covers them or a form has
     already found them. A null or empty text holds none. Every row is kept, with its columns.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -88,7 +91,8 @@ def find_secrets(texts: DataFrame, hex_bits: float = 3.0, key_bits: float = 3.8)
         allowed = F.lit(False)
         for pattern in ALLOWED:
             allowed = allowed | match.rlike(pattern)
-        return F.when(allowed, False).otherwise(peak_entropy(match) >= F.when(match.rlike("^[0-9a-fA-F]+$"), hex_bits).otherwise(key_bits))
+        least = F.coalesce(*(F.when(match.rlike(pattern), bits) for pattern, bits in class_bits.items()))
+        return F.when(allowed, False).otherwise(peak_entropy(match) >= least)
 
     new = lambda span: ~F.exists("secrets", lambda old: (old.start < span.end) & (span.start < old.end))
     found = texts.withColumn("secrets", known)
