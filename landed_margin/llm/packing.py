@@ -10,6 +10,7 @@ every partition is packed once more across partitions.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -30,6 +31,9 @@ SEQUENCE_BITS = 32
 REMEMBERED_WORDS = 750_000
 #: Punctuation that often ends a word and never ends a special token.
 CLOSING = ".,;:!?*#$%&)]\""
+#: Control characters that str.split() takes for white space and tokenizers don't.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+WORD = re.compile(rf"(?:[{SEPARATORS}]|\S)+")
 _remembered: dict[str, list[dict[str, bytes]]] = {}
 
 
@@ -57,7 +61,7 @@ class WordEncoder:
         self.memory = _remembered.setdefault(definition, [{}, {}])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.split() for text in texts]
+        split = [_words(text) for text in texts]
         if len(self.memory[0]) > REMEMBERED_WORDS:
             self.memory[:] = {}, self.memory[0]
         words, older = self.memory
@@ -75,6 +79,11 @@ class WordEncoder:
         return [b"".join(map(words.__getitem__, split_text)) for split_text in split]
 
 
+def _words(text: str) -> list[str]:
+    """What white space parts, without the characters in SEPARATORS, which have token ids."""
+    return WORD.findall(text) if any(map(text.__contains__, SEPARATORS)) else text.split()
+
+
 def _parts(word: str) -> tuple[str, ...]:
     """Parts that give the word's ids when encoded one by one: punctuation at its end is always a token run of its own, and case doesn't matter."""
     stem = word.rstrip(CLOSING)
