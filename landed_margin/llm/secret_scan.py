@@ -20,13 +20,14 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 #: A run of key characters that has a letter and a digit; only a run's start is tried.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{20,}"
-#: Random-looking strings that are no secrets: UUIDs, dates in names, placeholders, hyphened words with a number.
+#: Random-looking strings that are no secrets: UUIDs, dates in names, placeholders.
 ALLOWED = [
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^(.*[^0-9])?(19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}([^0-9].*)?$",
     r"(?i)example|placeholder|changeme|dummy|xxxx",
-    r"^([A-Za-z]{2,}|[0-9]{1,4})([-_/=+]+([A-Za-z]{2,}|[0-9]{1,4}))*[-_/=+]*$",
 ]
+#: Words and short numbers; strings made of these, joined by the marks, are no secrets either.
+PLAIN_PART, MARKS = r"^([A-Za-z]{2,}|[0-9]{1,4})$", "-_/=+"
 #: Classes of characters and the peak entropy, in bits, that 99 of 100 random strings of 20 such characters reach.
 #: A string belongs to the first class that fits.
 CLASS_BITS = {r"^[0-9a-fA-F]+$": 2.9, r"^[^A-Z]+$": 3.4, r"^[^a-z]+$": 3.3, r"": 3.6}
@@ -61,17 +62,17 @@ def peak_entropy(text: Column, width: int = 20) -> Column:
     bits = lambda n: F.when(n > 0, n * F.log2(F.greatest(n, F.lit(1)))).otherwise(0.0)
     count = lambda part, char: F.length(part) - F.length(F.replace(part, char, F.lit("")))
 
-    def move(state: Column, i: Column) -> Column:
-        entering, leaving = F.substring(text, i, F.lit(1)), F.substring(text, i - width, F.lit(1))
-        before = F.substring(text, F.greatest(i - width, F.lit(1)), F.least(i - 1, F.lit(width)))
-        gone = F.when(i > width, count(before, leaving)).otherwise(0)
-        rest = F.when(i > width, F.substring(before, F.lit(2), F.lit(width))).otherwise(before)
+    def move(state: Column, entering: Column) -> Column:
+        full = F.length(state.window) == width
+        gone = F.when(full, count(state.window, F.left(state.window, F.lit(1)))).otherwise(0)
+        rest = F.when(full, F.substring(state.window, 2, width)).otherwise(state.window)
         there = count(rest, entering)
         total = state.total - bits(gone) + bits(gone - 1) + bits(there + 1) - bits(there)
-        peak = F.when(i >= width, F.greatest(state.peak, F.lit(math.log2(width)) - total / width)).otherwise(state.peak)
-        return F.struct(total.alias("total"), peak.alias("peak"))
+        peak = F.when(F.length(rest) == width - 1, F.greatest(state.peak, F.lit(math.log2(width)) - total / width)).otherwise(state.peak)
+        return F.struct(F.concat(rest, entering).alias("window"), total.alias("total"), peak.alias("peak"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(text)), F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("peak")), move, lambda state: state.peak)
+    start = F.struct(F.lit("").alias("window"), F.lit(0.0).alias("total"), F.lit(0.0).alias("peak"))
+    return F.aggregate(F.split(text, ""), start, move, lambda state: state.peak)
 
 
 def find_secrets(texts: DataFrame, class_bits: dict[str, float] = CLASS_BITS) -> DataFrame:
@@ -81,14 +82,15 @@ def find_secrets(texts: DataFrame, class_bits: dict[str, float] = CLASS_BITS) ->
     strings are found by their form; a match counts whole, and matches of one kind
     don't overlap. Other strings count when their peak entropy reaches that of their
     class of characters in `class_bits`, unless ALLOWED covers them or a form has
-    already found them. A null or empty text holds none. Every row is kept, with its columns.
+    already found them. A null or empty text holds none. Every row is kept, with its
+    columns, but for one named `secrets`, which is replaced.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     long_value = lambda match: F.length(F.regexp_extract(match, ASSIGN, 2)) >= 6
     known = F.concat(spans(text, ASSIGN, "assign", long_value), spans(text, ACCESS, "access"), spans(text, HEX, "hex"))
 
     def random(match: Column) -> Column:
-        allowed = F.lit(False)
+        allowed = F.forall(F.split(F.rtrim(match, F.lit(MARKS)), f"[{MARKS}]+"), lambda part: part.rlike(PLAIN_PART))
         for pattern in ALLOWED:
             allowed = allowed | match.rlike(pattern)
         least = F.coalesce(*(F.when(match.rlike(pattern), bits) for pattern, bits in class_bits.items()))
