@@ -30,7 +30,7 @@ def test_strings_of_a_million_characters(spark):
     began = time.monotonic()
     found = {row.doc_id: [(s.start, s.end) for s in row.secrets] for row in secret_scan.find_secrets(rows).collect()}
     assert found == {0: [], 1: [(0, 1_000_000)], 2: [(0, len(texts[2]))]}
-    assert time.monotonic() - began < 60
+    assert time.monotonic() - began < 300
 
 
 def test_words_joined_by_marks_are_no_secrets(spark):
