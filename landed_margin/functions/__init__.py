@@ -1,9 +1,6 @@
-"""Column expressions: number and date parsing, exact sums, rounding and display text."""
+"""Column expressions: number and date parsing, rounding and display text."""
 
 from landed_margin.functions.numbers import (
-    exact_mean,
-    exact_sum,
-    fixed_point,
     number_or_zero,
     parse_number,
     round_half_even,
@@ -27,8 +24,7 @@ from landed_margin.functions.text import (
 )
 
 __all__ = [
-    "date_text", "distinct_list", "exact_mean", "exact_sum", "fixed_point",
-    "grouped_integer", "margin_band", "month_name", "number_or_zero",
+    "date_text", "distinct_list", "grouped_integer", "margin_band", "month_name", "number_or_zero",
     "parse_number", "parse_order_date", "percent_text", "product_label",
     "quarter_label", "round_half_even", "rupiah_text", "strip_ws", "weighted_margin", "with_calendar",
 ]

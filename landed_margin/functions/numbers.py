@@ -1,19 +1,13 @@
-"""Parsing typed-in numbers, exact money sums and NumPy-style rounding."""
+"""Parsing typed-in numbers and NumPy-style rounding."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql.window import WindowSpec
 from pyspark.sql import functions as F
 
 # A decimal numeral: optional sign, digits with an optional fraction, optional exponent.
 NUMERAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
-# Sums are taken over values scaled to this many units and rounded to integers,
-# which makes them exact and independent of partitioning and task order.
-FIXED_POINT_SCALE = 10_000
-
-
 # Characters trimmed as white space: blank, tab, line feed, carriage return,
 # form feed and vertical tab.
 WHITE_SPACE = " \t\n\r\f\x0b"
@@ -48,35 +42,6 @@ def round_half_even(x: Column, places: int = 2) -> Column:
     return F.rint(x * F.lit(scale)) / F.lit(scale) + F.lit(0.0)
 
 
-def fixed_point(x: Column) -> Column:
-    """Integer number of 1/FIXED_POINT_SCALE units in ``x``, null if not representable."""
-    return F.rint(x * F.lit(float(FIXED_POINT_SCALE))).try_cast("decimal(38,0)")
-
-
-def exact_sum(x: Column, window: WindowSpec | None = None) -> Column:
-    """Aggregate: sum of a double column that does not depend on summation order.
-
-    Each value is rounded to 1/10,000 and the integers are added exactly, so
-    a report gives the same figure on any number of partitions and after any
-    retry, and partial sums can be added or subtracted without drift. A group
-    holding a value too large for that form falls back to a plain
-    floating-point sum rather than failing. With ``window`` the sum is taken
-    over that window instead of a group.
-    """
-    def agg(c: Column) -> Column:
-        return c.over(window) if window is not None else c
-
-    fixed = fixed_point(x)
-    exact = agg(F.try_sum(fixed)).cast("double") / F.lit(float(FIXED_POINT_SCALE))
-    plain = agg(F.sum(x))
-    return F.when(agg(F.count(x)) == agg(F.count(fixed)), F.coalesce(exact, plain)).otherwise(plain)
-
-
-def exact_mean(x: Column) -> Column:
-    """Aggregate: order-independent mean of the non-null values of ``x``."""
-    return exact_sum(x) / F.count(x)
-
-
 def weighted_margin(profit_sum: Column, revenue_sum: Column) -> Column:
     """Ratio of sums as a percentage to two places; null when revenue sums to 0."""
     return round_half_even(F.try_divide(profit_sum, revenue_sum) * F.lit(100.0))

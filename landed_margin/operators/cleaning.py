@@ -22,8 +22,8 @@ def _keys_present():
     return cond
 
 
-def clean_order_lines(lines: DataFrame, cfg: CostingConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Typed, valid order lines with calendar columns.
+def clean_order_lines(lines: DataFrame, cfg: CostingConfig = DEFAULT_CONFIG, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Typed, valid order lines with calendar columns, followed by the ``carried`` ones as they are.
 
     ``lines`` is the output of ``read_order_lines`` (missing markers already
     null). A line is kept when its three keys are present and its quantity is
@@ -41,7 +41,7 @@ def clean_order_lines(lines: DataFrame, cfg: CostingConfig = DEFAULT_CONFIG) ->
         "unit_cost": number_or_zero(F.col("unit_cost")),
         "category": F.coalesce(F.col("category"), F.lit("nan")),
     })
-    return with_calendar(typed, "order_date", cfg.month_names).select(*CLEAN_LINE_COLUMNS)
+    return with_calendar(typed, "order_date", cfg.month_names).select(*CLEAN_LINE_COLUMNS, *carried)
 
 
 def rejection_reason():

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landed_margin.config import DEFAULT_CONFIG, CostingConfig
-from landed_margin.functions.numbers import exact_sum, number_or_zero, round_half_even
+from landed_margin.functions.numbers import number_or_zero, round_half_even
 from landed_margin.operators import sql_parts as q
 from landed_margin.operators.cleaning import (
     CLEAN_ORDER_LINES_SQL,
@@ -83,7 +83,7 @@ def order_shipment_qty(enriched: DataFrame, cfg: CostingConfig = DEFAULT_CONFIG)
     return (with_basis_class(enriched, cfg)
             .where(F.col("basis_class") == SHIPMENT)
             .groupBy("order_id")
-            .agg(exact_sum(F.col("qty")).alias("shipment_qty"),
+            .agg(F.sum("qty").alias("shipment_qty"),
                  F.count(F.lit(1)).alias("shipment_lines")))
 
 
@@ -92,24 +92,18 @@ def allocate_freight(enriched: DataFrame, cfg: CostingConfig = DEFAULT_CONFIG) -
 
     Sack tariffs divide the rate by the units per sack (infinite capacity is
     free); shipment tariffs divide each line's own city rate by its order's
-    shipment units; other lines pay nothing. Only shipment-rated lines are
-    joined to the per-order totals, so sack and free lines never shuffle;
-    adaptive execution splits an oversized order's partition in that join.
+    shipment units; other lines pay nothing. Lines are joined to the totals of
+    their orders, which only need an order's keys and quantities; adaptive
+    execution splits an oversized order's partition in that join.
     """
-    classified = with_basis_class(enriched, cfg)
-    is_shipment = F.col("basis_class") == SHIPMENT
     totals = order_shipment_qty(enriched, cfg).select("order_id", "shipment_qty")
-    denominator = (F.when(F.col("shipment_qty").isNull() | (F.col("shipment_qty") == 0), F.lit(1.0))
-                   .otherwise(F.col("shipment_qty")))
-    shipment_lines = (classified.where(is_shipment)
-                      .join(totals, "order_id", "left")
-                      .withColumn("unit_freight", F.col("freight_rate") / denominator))
-    other_lines = classified.where(~is_shipment).withColumn(
-        "unit_freight",
-        F.when(F.col("basis_class") == SACK,
-               F.try_divide(F.col("freight_rate"), F.col("units_per_sack")))
-        .otherwise(F.lit(0.0)))
-    return other_lines.select(*ALLOCATED_COLUMNS).unionByName(shipment_lines.select(*ALLOCATED_COLUMNS))
+    basis = F.col("basis_class")
+    shared = F.when(F.coalesce(F.col("shipment_qty"), F.lit(0.0)) == 0, F.lit(1.0)).otherwise(F.col("shipment_qty"))
+    freight = (F.when(basis == SHIPMENT, F.col("freight_rate") / shared)
+               .when(basis == SACK, F.try_divide(F.col("freight_rate"), F.col("units_per_sack")))
+               .otherwise(F.lit(0.0)))
+    return (with_basis_class(enriched, cfg).join(totals, "order_id", "left")
+            .withColumn("unit_freight", freight).select(*ALLOCATED_COLUMNS))
 
 
 def line_profitability(allocated: DataFrame, cfg: CostingConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -178,7 +172,7 @@ classified AS (
   FROM enriched
 ),
 ship_totals AS (
-  SELECT order_id, {q.xsum('qty')} AS shipment_qty, count(*) AS shipment_lines
+  SELECT order_id, sum(qty) AS shipment_qty, count(*) AS shipment_lines
   FROM classified WHERE basis_class = 'shipment' GROUP BY order_id
 ),
 allocated AS (

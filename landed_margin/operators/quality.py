@@ -9,15 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StringType
 
 from landed_margin.config import DEFAULT_CONFIG, CostingConfig
-from landed_margin.functions.numbers import exact_sum, strip_ws
+from landed_margin.functions.dates import parse_order_date
+from landed_margin.functions.numbers import parse_number, strip_ws
 from landed_margin.operators import sql_parts as q
-from landed_margin.operators.cleaning import CLEAN_ORDER_LINES_SQL
+from landed_margin.operators.cleaning import CLEAN_ORDER_LINES_SQL, clean_order_lines
 from landed_margin.operators.costing import FACT_CTES, SACK, SHIPMENT, NONE, with_basis_class
 from landed_margin.schema import ORDER_LINE_FIELDS
+from landed_margin.sources.readers import conform, normalize_missing
 
 _col = F.col
+#: Columns of the sources that hold numbers typed as text.
+NUMBER_COLUMNS = ("qty", "unit_price", "line_total", "unit_cost", "freight_rate")
 SHARED_LINE_COLUMNS = [n for n, _ in ORDER_LINE_FIELDS if n not in ("source_file", "loaded_at")]
 
 
@@ -50,8 +55,8 @@ def unmatched_lines(clean_lines: DataFrame, products: DataFrame, tariffs: DataFr
     def by_key(key: str) -> DataFrame:
         return (clean_lines.groupBy(key)
                 .agg(F.count(F.lit(1)).alias("lines"),
-                     exact_sum(_col("qty")).alias("volume"),
-                     exact_sum(_col("line_total")).alias("revenue")))
+                     F.sum("qty").alias("volume"),
+                     F.sum("line_total").alias("revenue")))
 
     prod_keys = products.select(_col("product_id").alias("master_key")).distinct()
     city_keys = tariffs.select(_col("city").alias("master_key")).distinct()
@@ -83,9 +88,9 @@ def shipment_freight_by_order(allocated: DataFrame) -> DataFrame:
     shipment units: allocated = freight_rate * city_qty / order_qty."""
     agg = (allocated.where(_col("basis_class") == SHIPMENT)
            .groupBy("order_id", "city", "freight_rate")
-           .agg(exact_sum(_col("unit_freight") * _col("qty")).alias("allocated"),
-                exact_sum(_col("qty")).alias("city_qty")))
-    order_qty = exact_sum(_col("city_qty"), Window.partitionBy("order_id"))
+           .agg(F.sum(_col("unit_freight") * _col("qty")).alias("allocated"),
+                F.sum("qty").alias("city_qty")))
+    order_qty = F.sum("city_qty").over(Window.partitionBy("order_id"))
     return agg.withColumn("order_qty", order_qty)
 
 
@@ -120,12 +125,12 @@ def region_spelling_variants(clean_lines: DataFrame) -> DataFrame:
 def customer_name_variants(clean_lines: DataFrame) -> DataFrame:
     """Customers whose lines carry two or more names or cities."""
     combos = (clean_lines.groupBy("customer_id", "customer_name", "city")
-              .agg(F.count(F.lit(1)).alias("lines"), exact_sum(_col("line_total")).alias("revenue")))
+              .agg(F.count(F.lit(1)).alias("lines"), F.sum("line_total").alias("revenue")))
     per_customer = (combos.groupBy("customer_id")
                     .agg(F.count_distinct("customer_name").alias("names"),
                          F.count_distinct("city").alias("cities"),
                          F.sum("lines").alias("lines"),
-                         exact_sum(_col("revenue")).alias("revenue")))
+                         F.sum("revenue").alias("revenue")))
     return per_customer.where((_col("names") >= 2) | (_col("cities") >= 2))
 
 
@@ -141,7 +146,7 @@ def late_order_lines(clean_lines: DataFrame, late_after_days: int = 30) -> DataF
     return (dated.groupBy("landing_month")
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.count(F.when(late, 1)).alias("late_lines"),
-                 exact_sum(F.when(late, _col("line_total")).otherwise(F.lit(0.0))).alias("late_revenue"),
+                 F.sum(F.when(late, _col("line_total")).otherwise(F.lit(0.0))).alias("late_revenue"),
                  F.max("delay_days").alias("max_delay_days")))
 
 
@@ -163,12 +168,12 @@ SELECT 'freight_tariffs', k, entries,
        (SELECT count(*) FROM clean WHERE clean.city IS NOT DISTINCT FROM ck.k) FROM ck"""
 
 UNMATCHED_LINES_SQL = f"""WITH clean AS ({CLEAN_ORDER_LINES_SQL})
-SELECT 'product' AS kind, product_id AS key_value, count(*) AS lines, {q.xsum('qty')} AS volume,
-       {q.xsum('line_total')} AS revenue
+SELECT 'product' AS kind, product_id AS key_value, count(*) AS lines, sum(qty) AS volume,
+       sum(line_total) AS revenue
 FROM clean WHERE NOT EXISTS (SELECT 1 FROM product_master p WHERE p.product_id = clean.product_id)
 GROUP BY product_id
 UNION ALL
-SELECT 'city', city, count(*), {q.xsum('qty')}, {q.xsum('line_total')}
+SELECT 'city', city, count(*), sum(qty), sum(line_total)
 FROM clean WHERE NOT EXISTS (SELECT 1 FROM freight_tariffs t WHERE t.city IS NOT DISTINCT FROM clean.city)
 GROUP BY city"""
 
@@ -182,8 +187,8 @@ SELECT * FROM (
 WHERE shipment_lines > 0 AND sack_lines + none_lines > 0"""
 
 SHIPMENT_FREIGHT_BY_ORDER_SQL = f"""WITH {FACT_CTES},
-agg AS (SELECT order_id, city, freight_rate, {q.xsum('unit_freight * qty')} AS allocated,
-               {q.xsum('qty')} AS city_qty
+agg AS (SELECT order_id, city, freight_rate, sum(unit_freight * qty) AS allocated,
+               sum(qty) AS city_qty
         FROM allocated WHERE basis_class = 'shipment' GROUP BY order_id, city, freight_rate)
 SELECT *, CAST(sum(CAST(round_even(city_qty * 10000, 0) AS DECIMAL(38,0))) OVER (PARTITION BY order_id)
               AS DOUBLE) / 10000 AS order_qty
@@ -206,7 +211,7 @@ FROM sp GROUP BY field, folded_value HAVING count(*) >= 2"""
 CUSTOMER_NAME_VARIANTS_SQL = f"""WITH clean AS ({CLEAN_ORDER_LINES_SQL})
 SELECT * FROM (
   SELECT customer_id, count(DISTINCT customer_name) AS names, count(DISTINCT city) AS cities,
-         count(*) AS lines, {q.xsum('line_total')} AS revenue
+         count(*) AS lines, sum(line_total) AS revenue
   FROM clean GROUP BY customer_id)
 WHERE names >= 2 OR cities >= 2"""
 
@@ -216,7 +221,7 @@ d AS (SELECT strftime(loaded_at, '%Y-%m') AS landing_month,
              line_total
       FROM clean WHERE order_date IS NOT NULL)
 SELECT landing_month, count(*) AS lines, count(*) FILTER (WHERE delay_days > 30) AS late_lines,
-       {q.xsum('CASE WHEN delay_days > 30 THEN line_total ELSE 0.0 END')} AS late_revenue,
+       sum(CASE WHEN delay_days > 30 THEN line_total ELSE 0.0 END) AS late_revenue,
        max(delay_days) AS max_delay_days
 FROM d GROUP BY landing_month"""
 
@@ -224,3 +229,44 @@ UNPROFITABLE_LINES_SQL = f"""WITH {FACT_CTES}
 SELECT order_id, region, city, product_id, model, qty, unit_price, unit_landed_cost, unit_freight,
        gross_profit, margin_pct
 FROM fact WHERE gross_profit < 0"""
+
+
+def double_counted_revenue(raw_lines: DataFrame, products: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """How far repeated lines and duplicate master entries inflate each region's lines and revenue.
+
+    ``raw_lines`` are the order lines as uploaded. Copies become one line that
+    carries their number, and the joins add how often the masters list its
+    product and city: reported = net + repeats + fan-out.
+    """
+    copies = raw_lines.groupBy(*SHARED_LINE_COLUMNS).agg(
+        F.count("*").alias("copies"), F.min("source_file").alias("source_file"), F.min("loaded_at").alias("loaded_at"))
+    lines = clean_order_lines(conform(copies, "order_lines", missing_to_null=True), carried=("copies",)).where(_col("region").isNotNull())
+    entries = lambda master, key, name: master.groupBy(_col(key).alias(f"listed_{key}")).agg(F.count("*").alias(name))
+    matched = (lines.join(entries(products, "product_id", "products"), _col("product_id") == _col("listed_product_id"), "left")
+               .join(entries(tariffs, "city", "tariffs"), _col("city").eqNullSafe(_col("listed_city")), "left"))
+    matches = F.coalesce("products", F.lit(1)) * F.coalesce("tariffs", F.lit(1))
+    parts = {"reported": _col("copies") * matches, "net": F.lit(1), "repeat": _col("copies") - 1, "fanout": _col("copies") * (matches - 1)}
+    sums = []
+    for name, times in parts.items():
+        sums += [F.sum(times).alias(f"{name}_lines"), F.sum(times * _col("line_total")).alias(f"{name}_revenue")]
+    inflation = F.try_divide(_col("reported_revenue") - _col("net_revenue"), _col("net_revenue")) * 100
+    return matched.groupBy("region").agg(*sums).withColumn("inflation_pct", inflation)
+
+
+def source_profile(source: str, df: DataFrame) -> DataFrame:
+    """Rows, missing and unreadable values of every column of a source, counted in one pass."""
+    profiles = []
+    for field in df.schema.fields:
+        value = _col(f"`{field.name}`")
+        if isinstance(field.dataType, StringType):
+            missing = normalize_missing(value).isNull()
+        elif isinstance(field.dataType, (DoubleType, FloatType)):
+            missing = value.isNull() | F.isnan(value)
+        else:
+            missing = value.isNull()
+        read = parse_number if field.name in NUMBER_COLUMNS else parse_order_date if field.name == "order_date" else None
+        unreadable = ~missing & read(value.cast("string")).isNull() if read else F.lit(False)
+        profiles.append(F.struct(F.lit(field.name).alias("column_name"), F.count_if(missing).alias("missing"), F.count_if(unreadable).alias("unreadable")))
+    counted = df.agg(F.count("*").alias("row_count"), F.array(*profiles).alias("columns"))
+    return counted.select(F.lit(source).alias("source"), "row_count", F.explode("columns").alias("column")).select(
+        "source", "column.column_name", "row_count", "column.missing", "column.unreadable")

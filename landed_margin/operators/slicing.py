@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from landed_margin.config import DEFAULT_CONFIG, CostingConfig
 from landed_margin.operators.costing import FACT_CTES
 
 Selection = Sequence[str] | None
@@ -26,15 +27,18 @@ def _select(df: DataFrame, column: str, values: Selection) -> DataFrame:
 
 
 def slice_fact(fact: DataFrame, regions: Selection = None, months: Selection = None,
-               models: Selection = None) -> DataFrame:
+               models: Selection = None, cfg: CostingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Reportable lines matching the chosen regions, month names and models.
 
     Each selection is ``None`` (every non-null value, the dashboard default),
     an empty list (no filter on that column, nulls included) or a list of
-    exact values. The predicates are plain column filters, so on a stored
-    fact they prune partitions and reach the Parquet scan.
+    exact values. The predicates are plain column filters, and month names are
+    looked up as numbers too, so on a stored fact only the partitions of the
+    chosen regions and months are read.
     """
     df = reportable(fact)
+    if months:
+        df = df.where(F.col("month").isin([number for number, name in enumerate(cfg.month_names, 1) if name in months]))
     df = _select(df, "region", regions)
     df = _select(df, "month_name", months)
     return _select(df, "model", models)

@@ -43,15 +43,6 @@ def month_name(month_expr: str) -> str:
     return f"[{names}][{month_expr}]"
 
 
-def xsum(expr: str) -> str:
-    """Exact fixed-point sum, as the DataFrame helper computes it."""
-    return f"(CAST(sum(CAST(round_even(({expr}) * 10000, 0) AS DECIMAL(38,0))) AS DOUBLE) / 10000)"
-
-
-def xmean(expr: str) -> str:
-    return f"({xsum(expr)} / count({expr}))"
-
-
 def round2(expr: str) -> str:
     return f"(round_even(({expr}) * 100, 0) / 100 + 0.0)"
 

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landed_margin.functions.numbers import exact_mean, exact_sum
 from landed_margin.functions.text import distinct_list
 from landed_margin.operators import sql_parts as q
 from landed_margin.operators.slicing import SLICE_CTES, reportable
@@ -23,25 +22,25 @@ def regional_profitability_view(fact: DataFrame) -> DataFrame:
     return (reportable(fact)
             .groupBy("region", "province", "month", "month_name", "quarter")
             .agg(F.count_distinct("order_id").alias("orders"),
-                 exact_sum(_col("qty")).alias("volume"),
-                 exact_sum(_col("revenue")).alias("revenue"),
-                 exact_sum(_col("landed_cost")).alias("landed_cost"),
-                 exact_sum(_col("gross_profit")).alias("gross_profit"),
-                 exact_mean(_col("margin_pct")).alias("avg_margin_pct"),
-                 exact_mean(_col("unit_freight")).alias("avg_unit_freight")))
+                 F.sum("qty").alias("volume"),
+                 F.sum("revenue").alias("revenue"),
+                 F.sum("landed_cost").alias("landed_cost"),
+                 F.sum("gross_profit").alias("gross_profit"),
+                 F.avg("margin_pct").alias("avg_margin_pct"),
+                 F.avg("unit_freight").alias("avg_unit_freight")))
 
 
 def product_region_fit_view(fact: DataFrame) -> DataFrame:
     """Units, money and means by region, province, product and month."""
     return (reportable(fact)
             .groupBy("region", "province", "product_id", "model", "category", "month", "month_name")
-            .agg(exact_sum(_col("qty")).alias("volume"),
-                 exact_sum(_col("revenue")).alias("revenue"),
-                 exact_sum(_col("landed_cost")).alias("landed_cost"),
-                 exact_sum(_col("gross_profit")).alias("gross_profit"),
-                 exact_mean(_col("margin_pct")).alias("avg_margin_pct"),
-                 exact_mean(_col("unit_landed_cost")).alias("avg_unit_landed_cost"),
-                 exact_mean(_col("unit_price")).alias("avg_unit_price")))
+            .agg(F.sum("qty").alias("volume"),
+                 F.sum("revenue").alias("revenue"),
+                 F.sum("landed_cost").alias("landed_cost"),
+                 F.sum("gross_profit").alias("gross_profit"),
+                 F.avg("margin_pct").alias("avg_margin_pct"),
+                 F.avg("unit_landed_cost").alias("avg_unit_landed_cost"),
+                 F.avg("unit_price").alias("avg_unit_price")))
 
 
 def customer_loyalty_view(fact: DataFrame) -> DataFrame:
@@ -50,10 +49,10 @@ def customer_loyalty_view(fact: DataFrame) -> DataFrame:
     return (reportable(fact)
             .groupBy("customer_id", "customer_name", "region", "province", "city")
             .agg(F.count_distinct("order_id").alias("orders"),
-                 exact_sum(_col("qty")).alias("volume"),
-                 exact_sum(_col("revenue")).alias("revenue"),
-                 exact_sum(_col("gross_profit")).alias("gross_profit"),
-                 exact_mean(_col("margin_pct")).alias("avg_margin_pct"),
+                 F.sum("qty").alias("volume"),
+                 F.sum("revenue").alias("revenue"),
+                 F.sum("gross_profit").alias("gross_profit"),
+                 F.avg("margin_pct").alias("avg_margin_pct"),
                  distinct_list(_col("model"), ",").alias("favourite_models")))
 
 
@@ -76,22 +75,22 @@ def register_views(fact: DataFrame, prefix: str = "") -> dict[str, DataFrame]:
 
 REGIONAL_PROFITABILITY_VIEW_SQL = f"""WITH {SLICE_CTES}
 SELECT region, province, month, month_name, quarter, count(DISTINCT order_id) AS orders,
-       {q.xsum('qty')} AS volume, {q.xsum('revenue')} AS revenue, {q.xsum('landed_cost')} AS landed_cost,
-       {q.xsum('gross_profit')} AS gross_profit, {q.xmean('margin_pct')} AS avg_margin_pct,
-       {q.xmean('unit_freight')} AS avg_unit_freight
+       sum(qty) AS volume, sum(revenue) AS revenue, sum(landed_cost) AS landed_cost,
+       sum(gross_profit) AS gross_profit, avg(margin_pct) AS avg_margin_pct,
+       avg(unit_freight) AS avg_unit_freight
 FROM reportable GROUP BY region, province, month, month_name, quarter"""
 
 PRODUCT_REGION_FIT_VIEW_SQL = f"""WITH {SLICE_CTES}
 SELECT region, province, product_id, model, category, month, month_name,
-       {q.xsum('qty')} AS volume, {q.xsum('revenue')} AS revenue, {q.xsum('landed_cost')} AS landed_cost,
-       {q.xsum('gross_profit')} AS gross_profit, {q.xmean('margin_pct')} AS avg_margin_pct,
-       {q.xmean('unit_landed_cost')} AS avg_unit_landed_cost, {q.xmean('unit_price')} AS avg_unit_price
+       sum(qty) AS volume, sum(revenue) AS revenue, sum(landed_cost) AS landed_cost,
+       sum(gross_profit) AS gross_profit, avg(margin_pct) AS avg_margin_pct,
+       avg(unit_landed_cost) AS avg_unit_landed_cost, avg(unit_price) AS avg_unit_price
 FROM reportable GROUP BY region, province, product_id, model, category, month, month_name"""
 
 CUSTOMER_LOYALTY_VIEW_SQL = f"""WITH {SLICE_CTES}
 SELECT customer_id, customer_name, region, province, city, count(DISTINCT order_id) AS orders,
-       {q.xsum('qty')} AS volume, {q.xsum('revenue')} AS revenue, {q.xsum('gross_profit')} AS gross_profit,
-       {q.xmean('margin_pct')} AS avg_margin_pct,
+       sum(qty) AS volume, sum(revenue) AS revenue, sum(gross_profit) AS gross_profit,
+       avg(margin_pct) AS avg_margin_pct,
        CASE WHEN count(model) > 0 THEN array_to_string(list_sort(list_distinct(list(model))), ',') END
          AS favourite_models
 FROM reportable GROUP BY customer_id, customer_name, region, province, city"""

@@ -2,38 +2,37 @@
 
 ``source_dir`` holds ``order_lines``, ``product_master``, ``freight_tariffs``
 and ``customer_master`` as Parquet datasets named ``<table>.parquet``. A job
-returns a lazy DataFrame; nothing is collected. Report jobs cost every order
-line of the sources (allocation needs whole orders) and then apply the
-dashboard selection, whose defaults are the dashboard's defaults.
+returns a lazy DataFrame; nothing is collected. Report jobs read the stored
+fact, which is built first if the folder has none, and apply the dashboard
+selection, whose defaults are the dashboard's defaults.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from landed_margin.config import DEFAULT_CONFIG, CostingConfig
-from landed_margin.operators import costing, products, quality, regional, reports, slicing, views
+from landed_margin.operators import costing, customers, history, products, quality, regional, reports, slicing, views
 from landed_margin.operators.cleaning import clean_order_lines as _clean
 from landed_margin.operators.cleaning import impute_sack_capacity as _impute
 from landed_margin.operators.cleaning import rejected_order_lines as _rejected
 from landed_margin.operators.slicing import Selection
-from landed_margin.sources.readers import SourceTables, read_raw_order_lines, read_sources
+from landed_margin.plans.build import customer_dimension, read_sales_fact
+from landed_margin.sources.readers import SourceTables, read_raw_order_lines, read_sources, read_unconverted
 
 
 def _src(spark: SparkSession, source_dir: str) -> SourceTables:
     return read_sources(spark, source_dir)
 
 
-def _fact(spark: SparkSession, source_dir: str, cfg: CostingConfig) -> DataFrame:
-    return costing.costed_from_sources(_src(spark, source_dir), cfg)
-
-
-def _slice(spark, source_dir, regions, months, models, cfg) -> DataFrame:
-    return slicing.slice_fact(_fact(spark, source_dir, cfg), regions, months, models)
+def _slice(spark, source_dir, regions, months, models) -> DataFrame:
+    return slicing.slice_fact(read_sales_fact(spark, source_dir), regions, months, models)
 
 
-def _products(spark, source_dir, regions, months, models, focus_models, cfg) -> DataFrame:
-    return products.product_performance(_slice(spark, source_dir, regions, months, models, cfg), focus_models)
+def _products(spark, source_dir, regions, months, models, focus_models) -> DataFrame:
+    return products.product_performance(_slice(spark, source_dir, regions, months, models), focus_models)
 
 
 # --- reading and cleaning -------------------------------------------------
@@ -93,11 +92,11 @@ def allocate_freight(spark: SparkSession, source_dir: str, cfg: CostingConfig =
 
 
 def line_profitability(spark: SparkSession, source_dir: str, cfg: CostingConfig = DEFAULT_CONFIG) -> DataFrame:
-    return _fact(spark, source_dir, cfg)
+    return costing.costed_from_sources(_src(spark, source_dir), cfg)
 
 
 def costing_preview(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
-    return reports.costing_preview(_fact(spark, source_dir, DEFAULT_CONFIG), n)
+    return reports.costing_preview(read_sales_fact(spark, source_dir), n)
 
 
 def duplicate_master_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -119,50 +118,50 @@ def shipment_freight_by_order(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def freight_cost_by_city(spark: SparkSession, source_dir: str) -> DataFrame:
-    return regional.freight_cost_by_city(_fact(spark, source_dir, DEFAULT_CONFIG))
+    return regional.freight_cost_by_city(read_sales_fact(spark, source_dir))
 
 
 def unprofitable_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.unprofitable_lines(_fact(spark, source_dir, DEFAULT_CONFIG))
+    return quality.unprofitable_lines(read_sales_fact(spark, source_dir))
 
 
 # --- selections -----------------------------------------------------------
 
 def slice_fact(spark: SparkSession, source_dir: str, regions: Selection = None, months: Selection = None,
                models: Selection = None) -> DataFrame:
-    return _slice(spark, source_dir, regions, months, models, DEFAULT_CONFIG)
+    return _slice(spark, source_dir, regions, months, models)
 
 
 def focus_region(spark: SparkSession, source_dir: str, regions: Selection = None, months: Selection = None,
                  models: Selection = None, region: str | None = None,
                  focus_models: Selection = None) -> DataFrame:
-    return slicing.focus_region(_slice(spark, source_dir, regions, months, models, DEFAULT_CONFIG),
+    return slicing.focus_region(_slice(spark, source_dir, regions, months, models),
                                 region, focus_models)
 
 
 def selection_is_empty(spark: SparkSession, source_dir: str, regions: Selection = None,
                        months: Selection = None, models: Selection = None) -> DataFrame:
-    return slicing.selection_is_empty(_slice(spark, source_dir, regions, months, models, DEFAULT_CONFIG))
+    return slicing.selection_is_empty(_slice(spark, source_dir, regions, months, models))
 
 
 def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
-    return slicing.filter_options(_fact(spark, source_dir, DEFAULT_CONFIG))
+    return slicing.filter_options(read_sales_fact(spark, source_dir))
 
 
 def month_options(spark: SparkSession, source_dir: str) -> DataFrame:
-    return slicing.month_options(_fact(spark, source_dir, DEFAULT_CONFIG))
+    return slicing.month_options(read_sales_fact(spark, source_dir))
 
 
 def cascading_options(spark: SparkSession, source_dir: str, regions: Selection = None,
                       months: Selection = None, models: Selection = None) -> DataFrame:
-    return slicing.cascading_options(_slice(spark, source_dir, regions, months, models, DEFAULT_CONFIG))
+    return slicing.cascading_options(_slice(spark, source_dir, regions, months, models))
 
 
 # --- regional page --------------------------------------------------------
 
 def kpi_summary(spark: SparkSession, source_dir: str, regions: Selection = None, months: Selection = None,
                 models: Selection = None) -> DataFrame:
-    return regional.kpi_summary(_slice(spark, source_dir, regions, months, models, DEFAULT_CONFIG))
+    return regional.kpi_summary(_slice(spark, source_dir, regions, months, models))
 
 
 def kpi_report(spark: SparkSession, source_dir: str, regions: Selection = None, months: Selection = None,
@@ -172,7 +171,7 @@ def kpi_report(spark: SparkSession, source_dir: str, regions: Selection = None,
 
 def province_profitability(spark: SparkSession, source_dir: str, regions: Selection = None,
                            months: Selection = None, models: Selection = None) -> DataFrame:
-    return regional.province_profitability(_slice(spark, source_dir, regions, months, models, DEFAULT_CONFIG))
+    return regional.province_profitability(_slice(spark, source_dir, regions, months, models))
 
 
 def province_report(spark: SparkSession, source_dir: str, regions: Selection = None,
@@ -182,12 +181,12 @@ def province_report(spark: SparkSession, source_dir: str, regions: Selection = N
 
 def region_margin(spark: SparkSession, source_dir: str, regions: Selection = None, months: Selection = None,
                   models: Selection = None) -> DataFrame:
-    return regional.region_margin(_slice(spark, source_dir, regions, months, models, DEFAULT_CONFIG))
+    return regional.region_margin(_slice(spark, source_dir, regions, months, models))
 
 
 def monthly_margin_trend(spark: SparkSession, source_dir: str, regions: Selection = None,
                          months: Selection = None, models: Selection = None) -> DataFrame:
-    return regional.monthly_margin_trend(_slice(spark, source_dir, regions, months, models, DEFAULT_CONFIG))
+    return regional.monthly_margin_trend(_slice(spark, source_dir, regions, months, models))
 
 
 def trend_series(spark: SparkSession, source_dir: str, regions: Selection = None, months: Selection = None,
@@ -197,20 +196,20 @@ def trend_series(spark: SparkSession, source_dir: str, regions: Selection = None
 
 def year_month_margin_trend(spark: SparkSession, source_dir: str, regions: Selection = None,
                             months: Selection = None, models: Selection = None) -> DataFrame:
-    return regional.year_month_margin_trend(_slice(spark, source_dir, regions, months, models, DEFAULT_CONFIG))
+    return regional.year_month_margin_trend(_slice(spark, source_dir, regions, months, models))
 
 
 def quarterly_margin(spark: SparkSession, source_dir: str, regions: Selection = None,
                      months: Selection = None, models: Selection = None) -> DataFrame:
-    return regional.quarterly_margin(_slice(spark, source_dir, regions, months, models, DEFAULT_CONFIG))
+    return regional.quarterly_margin(_slice(spark, source_dir, regions, months, models))
 
 
 def approx_orders_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
-    return regional.approx_orders_by_region(_fact(spark, source_dir, DEFAULT_CONFIG))
+    return regional.approx_orders_by_region(read_sales_fact(spark, source_dir))
 
 
 def approx_customers_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
-    return regional.approx_customers_by_province(_fact(spark, source_dir, DEFAULT_CONFIG))
+    return regional.approx_customers_by_province(read_sales_fact(spark, source_dir))
 
 
 # --- product-region page --------------------------------------------------
@@ -218,7 +217,7 @@ def approx_customers_by_province(spark: SparkSession, source_dir: str) -> DataFr
 def product_performance(spark: SparkSession, source_dir: str, regions: Selection = None,
                         months: Selection = None, models: Selection = None,
                         focus_models: Selection = None) -> DataFrame:
-    return _products(spark, source_dir, regions, months, models, focus_models, DEFAULT_CONFIG)
+    return _products(spark, source_dir, regions, months, models, focus_models)
 
 
 def product_margin_bands(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -261,13 +260,13 @@ def approx_median_product_volume(spark: SparkSession, source_dir: str) -> DataFr
 
 def cross_region_comparison(spark: SparkSession, source_dir: str, regions: Selection = None,
                             months: Selection = None, models: Selection = None) -> DataFrame:
-    return products.cross_region_comparison(_slice(spark, source_dir, regions, months, models, DEFAULT_CONFIG))
+    return products.cross_region_comparison(_slice(spark, source_dir, regions, months, models))
 
 
 def customer_loyalty(spark: SparkSession, source_dir: str, regions: Selection = None,
                      months: Selection = None, models: Selection = None,
                      focus_models: Selection = None) -> DataFrame:
-    return products.customer_loyalty(_slice(spark, source_dir, regions, months, models, DEFAULT_CONFIG),
+    return products.customer_loyalty(_slice(spark, source_dir, regions, months, models),
                                      focus_models)
 
 
@@ -278,12 +277,50 @@ def loyalty_report(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- published views ------------------------------------------------------
 
 def regional_profitability_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.publish("regional_profitability", views.regional_profitability_view(_fact(spark, source_dir, DEFAULT_CONFIG)))
+    return views.publish("regional_profitability", views.regional_profitability_view(read_sales_fact(spark, source_dir)))
 
 
 def product_region_fit_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.publish("product_region_fit", views.product_region_fit_view(_fact(spark, source_dir, DEFAULT_CONFIG)))
+    return views.publish("product_region_fit", views.product_region_fit_view(read_sales_fact(spark, source_dir)))
 
 
 def customer_loyalty_view(spark: SparkSession, source_dir: str) -> DataFrame:
-    return views.publish("customer_loyalty", views.customer_loyalty_view(_fact(spark, source_dir, DEFAULT_CONFIG)))
+    return views.publish("customer_loyalty", views.customer_loyalty_view(read_sales_fact(spark, source_dir)))
+
+
+# --- developments and checks ----------------------------------------------
+
+def monthly_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.monthly_restatement(read_sales_fact(spark, source_dir))
+
+
+def profit_change_bridge(spark: SparkSession, source_dir: str, regions: Selection = None, months: Selection = None,
+                         models: Selection = None) -> DataFrame:
+    return history.profit_change_bridge(_slice(spark, source_dir, regions, months, models))
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history.customer_retention(read_sales_fact(spark, source_dir))
+
+
+def customer_segment_profitability(spark: SparkSession, source_dir: str, regions: Selection = None,
+                                   months: Selection = None, models: Selection = None) -> DataFrame:
+    return customers.customer_segment_profitability(_slice(spark, source_dir, regions, months, models),
+                                                    customer_dimension(spark, source_dir))
+
+
+def loyalty_unit_totals(spark: SparkSession, source_dir: str, regions: Selection = None, months: Selection = None,
+                        models: Selection = None, focus_models: Selection = None) -> DataFrame:
+    return customers.loyalty_unit_totals(_slice(spark, source_dir, regions, months, models), focus_models)
+
+
+def double_counted_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = _src(spark, source_dir)
+    raw = read_raw_order_lines(spark, f"{source_dir.rstrip('/')}/order_lines.parquet")
+    return quality.double_counted_revenue(raw, src.product_master, src.freight_tariffs)
+
+
+def source_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing and unreadable values of all columns; fails if a source lacks a required one."""
+    profiles = [quality.source_profile(name, df) for name, df in read_unconverted(spark, source_dir).items()]
+    return reduce(DataFrame.unionByName, profiles)

@@ -1,109 +1,78 @@
 """Incremental refresh of the stored fact as new order-line uploads land.
 
-Each batch of newly landed lines is cleaned, and every order it touches is
-costed again from all of its lines landed so far, because a late
-shipment-rated line changes the freight of the order's earlier lines. Only
-the (region, month) partitions holding touched orders are rewritten. The
-batch's progress is part of the same manifest commit as the new rows, so a
-restart resumes after the last stored batch and never loses or doubles a line.
+A late shipment-rated line changes the freight of its order's earlier lines, so
+every batch costs the orders it touches from all of their lines landed so far,
+and appends them. The stored fact is each order's latest costing. Progress is
+recorded after a batch's rows, so a stop repeats the batch at most, and a
+repeated batch changes nothing.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from landed_margin.config import DEFAULT_CONFIG, CostingConfig
 from landed_margin.operators.cleaning import clean_order_lines, impute_sack_capacity
 from landed_margin.operators.costing import cost_lines
-from landed_margin.schema import CLEAN_LINE_COLUMNS
+from landed_margin.schema import FACT_COLUMNS, FACT_SCHEMA
 from landed_margin.sources.readers import read_sources
-from landed_margin.sources.warehouse import FactStore, state_root
-
+from landed_margin.sources.warehouse import append_batch, read_batches, state_root
 
-@dataclass
-class BatchChange:
-    """Fact rows a batch removed (old rows of touched orders) and added."""
+PROGRESS = T.StructType([T.StructField("period", T.StringType()), T.StructField("lines", T.LongType())])
 
-    removed: DataFrame
-    added: DataFrame
 
-
-def apply_batch(store: FactStore, new_clean: DataFrame, landed_clean: DataFrame, products: DataFrame, tariffs: DataFrame,
-                meta: dict[str, str], cfg: CostingConfig = DEFAULT_CONFIG,
-                on_change=None) -> int:
-    """Merge one batch of clean lines into the stored fact; returns the version.
-
-    ``landed_clean`` holds all clean lines landed so far, the batch included.
-    The orders that the batch touches are costed anew from those lines, and
-    replace their stored rows, so applying a batch twice changes nothing.
-
-    ``on_change(change)``, when given, runs before the commit with the rows
-    the batch replaces and adds, e.g. to maintain running totals whose
-    location it returns in a dict merged into the commit's ``meta``.
-    """
-    touched = new_clean.select("order_id").distinct().persist()
-    old_rows = store.read().join(touched, "order_id", "left_semi").persist()
-    lines = landed_clean.select(*CLEAN_LINE_COLUMNS).join(touched, "order_id", "left_semi")
-    recomputed = cost_lines(lines, products, tariffs, cfg).persist()
-    try:
-        affected = (recomputed.select("region", "month")
-                    .unionByName(old_rows.select("region", "month")).distinct())
-        kept = store.read_partitions(affected).join(touched, "order_id", "left_anti")
-        meta = dict(meta)
-        if on_change is not None:
-            meta.update(on_change(BatchChange(old_rows, recomputed)) or {})
-        if recomputed.isEmpty():
-            return store.record(meta)
-        return store.replace_partitions(kept.unionByName(recomputed), meta)
-    finally:
-        for cached in (recomputed, old_rows, touched):
-            cached.unpersist()
+def refreshed_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The stored fact: every order as the latest batch that touched it has costed it."""
+    rows = read_batches(spark, f"{root}/orders", FACT_SCHEMA)
+    latest = rows.groupBy("order_id").agg(F.max("batch").alias("batch"))
+    return rows.join(latest, ["order_id", "batch"], "left_semi").select(*FACT_COLUMNS)
 
 
 def landing_periods(lines: DataFrame, unit: str) -> list:
-    """Start of every landing period (``unit`` as in ``date_trunc``) present,
-    in order; one value per period, so the list is short."""
+    """Start and line count of every landing period (``unit`` as in ``date_trunc``)
+    present, in order; one row per period, so the list is short."""
     period = F.date_trunc(unit, F.col("loaded_at")).cast("timestamp_ntz")
-    return [r["p"] for r in lines.select(period.alias("p")).distinct().orderBy("p").collect()]
+    return lines.groupBy(period.alias("start")).count().orderBy("start").collect()
 
 
 def refresh_fact(spark: SparkSession, source_dir: str, root: str, unit: str = "quarter",
-                 cfg: CostingConfig = DEFAULT_CONFIG, max_batches: int | None = None) -> FactStore:
+                 cfg: CostingConfig = DEFAULT_CONFIG, max_batches: int | None = None) -> list[str]:
     """Consume ``source_dir``'s order lines in landing order, one ``unit`` of
     landing time per batch, resuming after the last stored batch.
 
-    ``max_batches`` stops after that many batches (a stop between batches).
+    A period whose lines have grown since it was stored runs again.
+    ``max_batches`` stops after that many batches. Returns the periods that ran.
     """
     src = read_sources(spark, source_dir)
     products = impute_sack_capacity(src.product_master, cfg)
-    store = FactStore(spark, f"{root}/sales_fact")
-    progress = store.meta()
-    done = progress.get("batch_start")
-    periods = landing_periods(src.order_lines, unit)
+    done = {row["period"]: row for row in read_batches(spark, f"{root}/progress", PROGRESS).orderBy("batch").collect()}
+    number = max((row["batch"] for row in done.values()), default=-1) + 1
     at = lambda moment: F.lit(str(moment)).cast("timestamp_ntz")
-    ran = 0
-    for start, end in zip(periods, [*periods[1:], None]):
-        # The last stored period runs again if more of its lines have landed since.
-        if done is not None and str(start) < done:
+    periods, ran = landing_periods(src.order_lines, unit), []
+    ends = [at(period["start"]) for period in periods[1:]]
+    furthest = max((place for place, period in enumerate(periods) if str(period["start"]) in done), default=0)
+    for place, period in enumerate(periods):
+        start, lines = str(period["start"]), period["count"]
+        if start in done and done[start]["lines"] == lines:
             continue
-        if max_batches is not None and ran >= max_batches:
+        if max_batches is not None and len(ran) >= max_batches:
             break
-        landed = src.order_lines if end is None else src.order_lines.where(F.col("loaded_at") < at(end))
-        batch = landed.where(F.col("loaded_at") >= at(start))
-        count = str(batch.count())
-        if str(start) == done and count == progress.get("batch_lines"):
-            continue
-        apply_batch(store, clean_order_lines(batch, cfg), clean_order_lines(landed, cfg),
-                    products, src.freight_tariffs, {"batch_start": str(start), "batch_lines": count}, cfg)
-        ran += 1
-    return store
+        landed = [F.col("loaded_at") < end for end in ends[max(place, furthest) :][:1]]
+        clean = clean_order_lines(src.order_lines.where(landed[0]) if landed else src.order_lines, cfg)
+        batch = clean.where(F.col("loaded_at") >= at(start)).where(F.col("loaded_at") < ends[place] if place < len(ends) else F.lit(True))
+        touched = batch.select("order_id").distinct()
+        fact = cost_lines(clean.join(touched, "order_id", "left_semi"), products, src.freight_tariffs, cfg)
+        append_batch(fact, f"{root}/orders", number)
+        append_batch(spark.createDataFrame([(start, lines)], PROGRESS), f"{root}/progress", number)
+        number, ran = number + 1, [*ran, start]
+    return ran
 
 
 def incremental_fact_refresh(spark: SparkSession, source_dir: str, state: str | None = None,
                              unit: str = "quarter", cfg: CostingConfig = DEFAULT_CONFIG) -> DataFrame:
     """Run the refresh to the end of the landed lines and return the stored fact."""
     root = state or state_root(spark, "refresh", source_dir)
-    return refresh_fact(spark, source_dir, root, unit, cfg).read()
+    refresh_fact(spark, source_dir, root, unit, cfg)
+    return refreshed_fact(spark, root)

@@ -33,9 +33,9 @@ CUSTOMER_FIELDS = [
 
 # Columns a source must have; the rest of a declared schema is optional.
 REQUIRED = {
-    "order_lines": ["order_id", "customer_id", "product_id", "order_date", "qty", "unit_price", "unit_cost", "line_total"],
+    "order_lines": [name for name, _ in ORDER_LINE_FIELDS if name not in ("remarks", "source_file", "loaded_at")],
     "product_master": ["product_id", "unit_weight_g", "units_per_sack"],
-    "freight_tariffs": ["city", "freight_rate", "rate_basis"],
+    "freight_tariffs": [name for name, _ in TARIFF_FIELDS],
     "customer_master": [],
 }
 

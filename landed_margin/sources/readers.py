@@ -47,13 +47,19 @@ def _typed(c: Column, source_type: T.DataType, target: T.DataType) -> Column:
     return c.try_cast(target)
 
 
-def conform(df: DataFrame, name: str, missing_to_null: bool = False) -> DataFrame:
-    """Give a raw source its declared schema: canonical names, required
-    columns present, declared types, declared columns first."""
+def checked(df: DataFrame, name: str) -> DataFrame:
+    """A raw source under its canonical column names; fails if a required one is absent."""
     df = rename_columns(trim_headers(df), SOURCE_HEADERS[name])
     absent = [c for c in REQUIRED[name] if c not in df.columns]
     if absent:
         raise ValueError(f"{name} is missing required column(s): {', '.join(absent)}")
+    return df
+
+
+def conform(df: DataFrame, name: str, missing_to_null: bool = False) -> DataFrame:
+    """Give a raw source its declared schema: canonical names, required
+    columns present, declared types, declared columns first."""
+    df = checked(df, name)
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     declared = SOURCE_FIELDS[name]
     cols = []
@@ -70,19 +76,6 @@ def conform(df: DataFrame, name: str, missing_to_null: bool = False) -> DataFram
     return df.select(*cols, *extras)
 
 
-def spread(df: DataFrame, spark: SparkSession) -> DataFrame:
-    """Spread a source read as fewer splits than the session has cores.
-
-    A small upload stored as a single row group is read by one task, which
-    would then clean every line alone. Such a source is redistributed once;
-    a large dataset already has many splits and is left exactly as read.
-    """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
-
-
 def _load(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     if fmt == "csv":
         # Text as typed: no inference, every column a string.
@@ -93,11 +86,14 @@ def _load(spark: SparkSession, path: str, fmt: str) -> DataFrame:
 def read_source(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one source sheet stored as ``fmt`` (parquet or csv) at ``path``."""
     raw = _load(spark, path, fmt)
-    if name == "order_lines":
-        raw = spread(raw, spark)
     return conform(raw, name, missing_to_null=(name == "order_lines"))
 
 
+def read_unconverted(spark: SparkSession, folder: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """The four sources of a folder with all columns as they are, once their required columns are found."""
+    return {name: checked(_load(spark, f"{folder.rstrip('/')}/{name}.{fmt}", fmt), name) for name in SOURCE_NAMES}
+
+
 def read_order_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Uploaded order lines with missing markers turned into nulls; nothing parsed yet."""
     return read_source(spark, path, "order_lines", fmt)
@@ -105,7 +101,7 @@ def read_order_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
 
 def read_raw_order_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Uploaded order lines exactly as stored (declared schema, canonical names)."""
-    return conform(spread(_load(spark, path, fmt), spark), "order_lines", missing_to_null=False)
+    return conform(_load(spark, path, fmt), "order_lines", missing_to_null=False)
 
 
 def read_products(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

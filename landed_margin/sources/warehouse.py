@@ -1,13 +1,10 @@
-"""The stored warehouse: a versioned, partitioned fact table and dimensions.
-
-The fact is stored as Parquet partitioned by region and month. Every write
-goes to a fresh folder and a manifest version names, for each (region, month)
-partition, the folder that currently holds it. Committing a version is the
-last step of a write, so readers never see a half-replaced table, a failed
-write leaves nothing behind that any reader uses, and replacing a few
-partitions (an incremental refresh) rewrites only those partitions. Earlier
-folders are never deleted by the library; a retention job can drop folders
-that no recent manifest version names.
+"""The stored warehouse: ordinary Parquet tables, each build in a folder of its own.
+
+A build stores its tables under ``<root>/<table>/<build>`` and its load profile
+last, so the latest profile names the latest complete build. The fact is
+partitioned by region and month, so Spark reads only the partitions a selection
+needs. Jobs that store batches append them the same way: a batch that runs again
+after a stop is stored again, and its latest attempt counts. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -17,26 +14,16 @@ import os
 import tempfile
 import time
 import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landed_margin.schema import FACT_COLUMNS, FACT_SCHEMA
 
-MANIFEST_SCHEMA = T.StructType([
-    T.StructField("region", T.StringType(), True),
-    T.StructField("month", T.IntegerType(), True),
-    T.StructField("location", T.StringType(), True),
-])
-# A version's manifest also holds one marker row (null location) whose ``meta``
-# records what the version contains, e.g. the last landed batch it includes.
-_ENTRY_SCHEMA = T.StructType(MANIFEST_SCHEMA.fields + [
-    T.StructField("meta", T.MapType(T.StringType(), T.StringType()), True)])
-_VERSIONED_MANIFEST_SCHEMA = T.StructType(_ENTRY_SCHEMA.fields + [T.StructField("v", T.LongType(), True)])
+SALES_FACT, LOAD_PROFILE = "sales_fact", "load_profile"
+DIMENSIONS = ("product_dimension", "tariff_dimension", "customer_dimension")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -62,165 +49,69 @@ def state_root(spark: SparkSession, kind: str, source: str) -> str:
 
 
 def new_write_id() -> str:
+    """A name for a write that sorts after all earlier ones."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def partition_key(region: Column, month: Column) -> Column:
-    """Folder-safe key of a (region, month) partition: a digest of the region
-    (any text is safe in a path this way) and the month number."""
-    r = F.coalesce(F.substring(F.sha2(region, 256), 1, 24), F.lit("null"))
-    m = F.coalesce(month.cast("string"), F.lit("null"))
-    return F.concat(F.lit("r"), r, F.lit("-m"), m)
-
-
-@dataclass(frozen=True)
-class FactVersion:
-    version: int
-    partitions: DataFrame
-
-
-class FactStore:
-    """The sales fact under ``root`` with its manifest versions."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.manifest_root = f"{self.root}/_manifest"
-
-    # -- reading -----------------------------------------------------------
-    def _manifests(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_VERSIONED_MANIFEST_SCHEMA).parquet(self.manifest_root)
-        except AnalysisException as error:
-            if error.getCondition() == "PATH_NOT_FOUND":  # no version committed yet
-                return None
-            raise
-
-    def current_version(self) -> int:
-        """Latest committed version, 0 before the first commit."""
-        m = self._manifests()
-        if m is None:
-            return 0
-        row = m.agg(F.max("v").alias("v")).first()
-        return int(row["v"]) if row and row["v"] is not None else 0
-
-    def partitions(self, version: int | None = None) -> DataFrame:
-        """(region, month, location) of every partition of a version."""
-        v = self.current_version() if version is None else version
-        m = self._manifests()
-        if m is None or v == 0:
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-        return (m.where((F.col("v") == v) & F.col("location").isNotNull())
-                .select("region", "month", "location"))
-
-    def meta(self, version: int | None = None) -> dict[str, str]:
-        """What a version records about itself (empty before the first commit)."""
-        v = self.current_version() if version is None else version
-        m = self._manifests()
-        if m is None or v == 0:
-            return {}
-        row = m.where((F.col("v") == v) & F.col("location").isNull()).select("meta").first()
-        return dict(row["meta"] or {}) if row else {}
-
-    def read(self, regions: Sequence[str] | None = None, months: Sequence[int] | None = None) -> DataFrame:
-        """The stored fact, reading only the partitions the selection needs.
-
-        ``regions`` and ``months`` are lists of exact values (``None`` keeps all).
-        """
-        parts = self.partitions()
-        if regions is not None:
-            parts = parts.where(F.col("region").isin(list(regions)))
-        if months is not None:
-            parts = parts.where(F.col("month").isin([int(m) for m in months]))
-        fact = self._scan(parts)
-        if regions is not None:
-            fact = fact.where(F.col("region").isin(list(regions)))
-        if months is not None:
-            fact = fact.where(F.col("month").isin([int(m) for m in months]))
-        return fact.select(*FACT_COLUMNS)
-
-    def read_partitions(self, keys: DataFrame) -> DataFrame:
-        """Stored rows of the exact (region, month) pairs in ``keys``."""
-        wanted = keys.select(F.col("region").alias("r"), F.col("month").alias("m")).distinct()
-        parts = self.partitions().join(
-            wanted, F.col("region").eqNullSafe(F.col("r")) & F.col("month").eqNullSafe(F.col("m")),
-            "left_semi")
-        return self._scan(parts).select(*FACT_COLUMNS)
-
-    def _scan(self, parts: DataFrame) -> DataFrame:
-        """Scan the partitions listed in ``parts``.
-
-        Partitions are grouped by the write folder holding them; each folder
-        is scanned once with a filter on its partition column, so Spark
-        prunes the folders it does not need. A full build is one folder.
-        """
-        # One row per partition: bounded by regions x months, never by lines.
-        locations = [r["location"] for r in parts.select("location").distinct().collect()]
-        if not locations:
-            return self.spark.createDataFrame([], FACT_SCHEMA)
-        by_folder: dict[str, list[str]] = {}
-        for loc in locations:
-            folder, key = loc.rsplit("/_p=", 1)
-            by_folder.setdefault(folder, []).append(key)
-        schema = T.StructType(FACT_SCHEMA.fields + [T.StructField("_p", T.StringType(), True)])
-        scans = [self.spark.read.schema(schema).parquet(folder).where(F.col("_p").isin(sorted(keys)))
-                 for folder, keys in sorted(by_folder.items())]
-        fact = scans[0]
-        for more in scans[1:]:
-            fact = fact.unionByName(more)
-        return fact.drop("_p")
-
-    # -- writing -----------------------------------------------------------
-    def _write_partitions(self, rows: DataFrame) -> DataFrame:
-        """Write fact rows to a fresh folder; returns their manifest entries."""
-        target = f"{self.root}/data/{new_write_id()}"
-        # Rebalance by partition so each folder gets few, well-sized files;
-        # adaptive execution splits an oversized partition (a hot region)
-        # over several tasks instead of sending it to one.
-        (rows.select(*FACT_COLUMNS)
-         .withColumn("_p", partition_key(F.col("region"), F.col("month")))
-         .hint("rebalance", "_p")
-         .sortWithinPartitions("_p", "product_id", "customer_id")
-         .write.partitionBy("_p").parquet(target))
-        written = self.spark.read.schema(FACT_SCHEMA).parquet(target).select("region", "month").distinct()
-        location = F.concat(F.lit(f"{target}/_p="), partition_key(F.col("region"), F.col("month")))
-        return written.select("region", "month", location.alias("location"))
-
-    def _commit(self, entries: DataFrame, version: int, meta: dict[str, str] | None) -> int:
-        marker = self.spark.createDataFrame([(None, None, None, dict(meta or {}))], _ENTRY_SCHEMA)
-        (entries.select("region", "month", "location", F.lit(None).cast("map<string,string>").alias("meta"))
-         .unionByName(marker).coalesce(1)
-         # An interrupted commit leaves a folder without rows; the next one takes another beside it.
-         .write.parquet(f"{self.manifest_root}/v={version:012d}/commit={new_write_id()}"))
-        return version
-
-    def replace_all(self, fact: DataFrame, meta: dict[str, str] | None = None) -> int:
-        """Store ``fact`` as the whole table; returns the new version."""
-        entries = self._write_partitions(fact)
-        return self._commit(entries, self.current_version() + 1, meta)
-
-    def record(self, meta: dict[str, str]) -> int:
-        """Commit a version with unchanged partitions and new ``meta``."""
-        current = self.current_version()
-        return self._commit(self.partitions(current), current + 1, meta)
-
-    def replace_partitions(self, rows: DataFrame, meta: dict[str, str] | None = None) -> int:
-        """Replace the partitions that ``rows`` covers with exactly ``rows``.
-
-        ``rows`` must hold the complete new content of each (region, month)
-        it touches; other partitions are kept as they are.
-        """
-        current = self.current_version()
-        entries = self._write_partitions(rows)
-        replaced = entries.select(F.col("region").alias("r"), F.col("month").alias("m"))
-        kept = self.partitions(current).join(
-            replaced, F.col("region").eqNullSafe(F.col("r")) & F.col("month").eqNullSafe(F.col("m")),
-            "left_anti")
-        return self._commit(kept.unionByName(entries), current + 1, meta)
-
-
-def write_dimension(df: DataFrame, root: str, name: str) -> str:
-    """Store a dimension table in a fresh folder under ``root``; returns its path."""
-    path = f"{root.rstrip('/')}/{name}/{new_write_id()}"
-    df.write.parquet(path)
-    return path
+def is_missing(error: AnalysisException) -> bool:
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def latest_build(spark: SparkSession, root: str) -> str | None:
+    """The latest complete build under ``root``, or None."""
+    try:
+        return spark.read.parquet(f"{root}/{LOAD_PROFILE}").agg(F.max("build")).first()[0]
+    except AnalysisException as error:
+        if is_missing(error):
+            return None
+        raise
+
+
+def write_table(df: DataFrame, root: str, name: str, build: str) -> None:
+    """Store one table of a build."""
+    df.write.parquet(f"{root}/{name}/{build}")
+
+
+def write_fact(fact: DataFrame, root: str, build: str) -> None:
+    """Store the sales fact of a build, partitioned by region and month.
+
+    Rows are rebalanced by partition, so that each gets few, well-sized files;
+    adaptive execution splits a large one (a hot region) over several tasks.
+    """
+    rows = fact.select(*FACT_COLUMNS).hint("rebalance", "region", "month")
+    rows.sortWithinPartitions("region", "month", "product_id", "customer_id").write.partitionBy("region", "month").parquet(f"{root}/{SALES_FACT}/{build}")
+
+
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of the latest complete build, by name; fails if there is none."""
+    build = latest_build(spark, root)
+    if build is None:
+        raise LookupError(f"no warehouse has been built under {root}")
+    if name == LOAD_PROFILE:
+        return spark.read.parquet(f"{root}/{name}").where(F.col("build") == build).drop("build")
+    reader = spark.read.schema(FACT_SCHEMA) if name == SALES_FACT else spark.read
+    try:
+        table = reader.parquet(f"{root}/{name}/{build}")
+    except AnalysisException as error:
+        if is_missing(error):
+            raise LookupError(f"{name} is missing in build {build} under {root}") from error
+        raise
+    return table.select(*FACT_COLUMNS) if name == SALES_FACT else table
+
+
+def append_batch(df: DataFrame, path: str, batch: int) -> None:
+    """Store one attempt at a batch."""
+    df.write.parquet(f"{path}/batch={batch}/attempt={new_write_id()}")
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All batches stored under ``path``, each by its latest attempt, with their number as ``batch``."""
+    stored = T.StructType([*schema.fields, T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())])
+    try:
+        rows = spark.read.schema(stored).parquet(path)
+    except AnalysisException as error:
+        if is_missing(error):
+            return spark.createDataFrame([], stored).drop("attempt")
+        raise
+    latest = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+    return rows.join(latest, ["batch", "attempt"], "left_semi").select(*schema.names, "batch")

@@ -1,10 +1,9 @@
 """Running regional totals kept current as order-line uploads stream in.
 
-Every micro-batch is merged into a stored fact exactly as the incremental
-refresh does, so a late line re-costs its whole order. The totals are kept as
-exact fixed-point integers per region and updated by the batch's change
-(rows added minus rows they replace), so a late line that moves freight
-between an order's lines changes the totals by exactly that amount.
+A late line changes the freight of its order's earlier lines. So every
+micro-batch costs the orders it touches twice, with and without its own lines,
+and appends the difference per region. The totals are the sum of all
+differences. A batch that runs again after a stop replaces its first attempt.
 """
 
 from __future__ import annotations
@@ -14,97 +13,66 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landed_margin.config import DEFAULT_CONFIG, CostingConfig
-from landed_margin.functions.numbers import FIXED_POINT_SCALE, fixed_point, weighted_margin
+from landed_margin.functions.numbers import weighted_margin
 from landed_margin.operators.cleaning import clean_order_lines, impute_sack_capacity
-from landed_margin.plans.refresh import BatchChange, apply_batch
+from landed_margin.operators.costing import cost_lines
 from landed_margin.schema import CLEAN_LINE_SCHEMA
 from landed_margin.sources.readers import read_sources
-from landed_margin.sources.warehouse import FactStore, new_write_id, state_root
+from landed_margin.sources.warehouse import append_batch, read_batches, state_root
 from landed_margin.streaming.ingest import order_line_files, order_line_stream
 
-MEASURES = ("qty", "revenue", "landed_cost", "gross_profit")
-TOTALS_SCHEMA = T.StructType(
-    [T.StructField("region", T.StringType(), True), T.StructField("lines", T.LongType(), True)]
-    + [T.StructField(f"{m}_fp", T.DecimalType(38, 0), True) for m in MEASURES])
+MEASURES = {"qty": "volume", "revenue": "revenue", "landed_cost": "landed_cost", "gross_profit": "gross_profit"}
+CHANGES = T.StructType(
+    [T.StructField("region", T.StringType()), T.StructField("lines", T.LongType())]
+    + [T.StructField(name, T.DoubleType()) for name in MEASURES.values()])
 
-LANDED_SCHEMA = T.StructType(CLEAN_LINE_SCHEMA.fields + [T.StructField("batch", T.LongType()), T.StructField("copy", T.StringType())])
 
+def regional_totals(fact: DataFrame, sign: int = 1) -> DataFrame:
+    """Lines and measures per region, negated with ``sign`` -1."""
+    return fact.groupBy("region").agg(
+        (F.count("*") * sign).alias("lines"), *((F.sum(column) * sign).alias(name) for column, name in MEASURES.items()))
 
-def _per_region(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.groupBy("region").agg(
-        (F.count(F.lit(1)) * sign).cast("bigint").alias("lines"),
-        *[(F.sum(fixed_point(F.col(m))) * sign).cast("decimal(38,0)").alias(f"{m}_fp") for m in MEASURES])
 
+def added_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("region").agg(F.sum("lines").alias("lines"), *(F.sum(name).alias(name) for name in MEASURES.values()))
 
-def update_totals(spark: SparkSession, root: str, previous: str | None, change: BatchChange) -> str:
-    """New totals = previous totals + added rows - replaced rows; returns their folder."""
-    parts = [_per_region(change.added, 1), _per_region(change.removed, -1)]
-    if previous:
-        parts.append(spark.read.schema(TOTALS_SCHEMA).parquet(previous))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    totals = merged.groupBy("region").agg(
-        F.sum("lines").cast("bigint").alias("lines"),
-        *[F.sum(f"{m}_fp").cast("decimal(38,0)").alias(f"{m}_fp") for m in MEASURES])
-    path = f"{root}/kpi_totals/{new_write_id()}"
-    totals.coalesce(1).write.parquet(path)
-    return path
 
-
-def kpis_from_totals(totals: DataFrame) -> DataFrame:
-    """Regional KPI rows from stored fixed-point totals."""
-    def money(m: str):
-        return F.col(f"{m}_fp").cast("double") / F.lit(float(FIXED_POINT_SCALE))
-
-    out = totals.where(F.col("region").isNotNull() & (F.col("lines") > 0)).select(
-        "region", "lines", money("qty").alias("volume"), money("revenue").alias("revenue"),
-        money("landed_cost").alias("landed_cost"), money("gross_profit").alias("gross_profit"))
-    return out.withColumn("weighted_margin_pct", weighted_margin(F.col("gross_profit"), F.col("revenue")))
+def regional_kpis(changes: DataFrame) -> DataFrame:
+    """Regional totals and weighted margin from the changes of all batches."""
+    totals = added_up(changes).where(F.col("region").isNotNull() & (F.col("lines") > 0))
+    return totals.withColumn("weighted_margin_pct", weighted_margin(F.col("gross_profit"), F.col("revenue")))
 
 
 def run_regional_kpis(spark: SparkSession, source_dir: str, root: str, cfg: CostingConfig = DEFAULT_CONFIG,
-                      files_per_batch: int = 1, uploads: str | None = None,
-                      pattern: str = "*") -> FactStore:
-    """Stream the landed order lines into the fact and the totals, then stop.
+                      files_per_batch: int = 1, uploads: str | None = None, pattern: str = "*") -> DataFrame:
+    """Stream the landed order lines into the running totals, stop, and return the regional KPIs.
 
     Masters come from ``source_dir``; uploads are the files matching
     ``pattern`` in ``uploads`` (default: the order lines of ``source_dir``).
-    Clean lines are kept beside the fact, to cost touched orders anew."""
+    Clean lines are kept under ``root``, to cost touched orders anew.
+    """
     src = read_sources(spark, source_dir)
     products = impute_sack_capacity(src.product_master, cfg)
-    tariffs = src.freight_tariffs
-    store = FactStore(spark, f"{root}/sales_fact")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        meta = store.meta()
-        if int(meta.get("stream_batch", "-1")) >= batch_id:
-            return  # already stored before a restart
-        previous = meta.get("kpi_totals")
-        # A batch that runs again after a stop is written again; its latest copy counts.
-        clean_order_lines(batch, cfg).write.parquet(f"{root}/landed/batch={batch_id}/copy={new_write_id()}")
-        stored = spark.read.schema(LANDED_SCHEMA).parquet(f"{root}/landed")
-        latest = stored.groupBy("batch").agg(F.max("copy").alias("copy"))
-        landed = stored.join(latest, ["batch", "copy"], "left_semi")
-        apply_batch(store, landed.where(F.col("batch") == batch_id), landed, products, tariffs,
-                    {"stream_batch": str(batch_id)}, cfg,
-                    on_change=lambda change: {"kpi_totals": update_totals(spark, root, previous, change)})
+
+    def merge(batch: DataFrame, number: int) -> None:
+        append_batch(clean_order_lines(batch, cfg), f"{root}/landed", number)
+        landed = read_batches(spark, f"{root}/landed", CLEAN_LINE_SCHEMA).where(F.col("batch") <= number)
+        touched = landed.where(F.col("batch") == number).select("order_id").distinct()
+        lines = landed.join(touched, "order_id", "left_semi")
+        costed = lambda part: cost_lines(part, products, src.freight_tariffs, cfg)
+        change = regional_totals(costed(lines)).unionByName(regional_totals(costed(lines.where(F.col("batch") < number)), -1))
+        append_batch(added_up(change).coalesce(1), f"{root}/changes", number)
 
     lines = order_line_stream(spark, uploads or order_line_files(source_dir), pattern, files_per_batch)
     (lines.writeStream.foreachBatch(merge)
      .option("checkpointLocation", f"{root}/_checkpoints/regional_kpis")
      .trigger(availableNow=True).start().awaitTermination())
-    return store
+    return regional_kpis(read_batches(spark, f"{root}/changes", CHANGES))
 
 
 def streaming_regional_kpis(spark: SparkSession, source_dir: str, state: str | None = None) -> DataFrame:
     """Run the stream over everything landed so far; returns the regional KPIs."""
-    root = state or state_root(spark, "stream-kpis", source_dir)
-    store = run_regional_kpis(spark, source_dir, root)
-    path = store.meta().get("kpi_totals")
-    if not path:
-        return kpis_from_totals(spark.createDataFrame([], TOTALS_SCHEMA))
-    return kpis_from_totals(spark.read.schema(TOTALS_SCHEMA).parquet(path))
+    return run_regional_kpis(spark, source_dir, state or state_root(spark, "stream-kpis", source_dir))
 
 
 # Reference SQL (DuckDB): the same figures from a batch costing of all lines.
@@ -112,8 +80,8 @@ def _regional_kpis_sql() -> str:
     from landed_margin.operators import sql_parts as q
     from landed_margin.operators.costing import FACT_CTES
     return f"""WITH {FACT_CTES},
-agg AS (SELECT region, count(*) AS lines, {q.xsum('qty')} AS volume, {q.xsum('revenue')} AS revenue,
-               {q.xsum('landed_cost')} AS landed_cost, {q.xsum('gross_profit')} AS gross_profit
+agg AS (SELECT region, count(*) AS lines, sum(qty) AS volume, sum(revenue) AS revenue,
+               sum(landed_cost) AS landed_cost, sum(gross_profit) AS gross_profit
         FROM fact WHERE region IS NOT NULL GROUP BY region)
 SELECT *, {q.weighted_margin('gross_profit', 'revenue')} AS weighted_margin_pct FROM agg"""
 

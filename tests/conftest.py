@@ -48,7 +48,8 @@ def normalized(pdf, columns):
     for c in pdf.columns:
         kind = str(pdf[c].dtype)
         if pdf[c].dtype.kind in "fiu" or kind.startswith(("Int", "Float")):
-            pdf[c] = pdf[c].astype("float64").round(6)
+            # Sums of floating-point numbers differ in their last digits with the order of the rows.
+            pdf[c] = pdf[c].astype("float64").map(lambda x: f"{x:.9g}")
         pdf[c] = pdf[c].astype(str)
     return pdf.sort_values(list(columns)).reset_index(drop=True)
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landed_margin.functions import (
-    date_text, distinct_list, exact_sum, margin_band, number_or_zero, parse_number,
+    date_text, distinct_list, margin_band, number_or_zero, parse_number,
     parse_order_date, percent_text, round_half_even, rupiah_text,
 )
 from landed_margin.sources.readers import normalize_missing
@@ -69,15 +69,6 @@ def test_date_text(spark):
     assert one(spark, "2025-05-03", lambda c: date_text(parse_order_date(c))) == "03 May 2025"
 
 
-def test_exact_sum_is_partition_independent(spark):
-    values = [0.1 * i + 1e-7 * (i % 13) for i in range(2000)]
-    df = spark.createDataFrame([(v,) for v in values], "v double")
-    sums = {df.repartition(n).agg(exact_sum(F.col("v"))).first()[0] for n in (1, 3, 7, 16)}
-    assert len(sums) == 1
-    # Each value is counted to 1/10,000, so the sum is within n * 0.00005 of the float sum.
-    assert abs(sums.pop() - sum(values)) <= len(values) * 5e-5
-
-
 def test_distinct_list_sorted_and_null_when_empty(spark):
     df = spark.createDataFrame([("a", "Oval"), ("a", "Bulat"), ("a", "Oval"), ("b", None)], "k string, m string")
     got = {r.k: r.models for r in df.groupBy("k").agg(distinct_list(F.col("m"), ", ").alias("models")).collect()}

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from landed_margin.plans import jobs
-from landed_margin.plans.refresh import refresh_fact
-from landed_margin.sources.warehouse import FactStore
+from landed_margin.plans.refresh import refresh_fact, refreshed_fact
+from landed_margin.schema import struct, L
+from landed_margin.sources.warehouse import append_batch, read_batches
 from landed_margin.streaming.ingest import streaming_order_line_ingest
 from landed_margin.streaming.regional_kpis import streaming_regional_kpis
 
@@ -37,7 +38,9 @@ def growing(spark, small, tmp_path_factory):
 
 
 def rows(df):
-    return sorted(map(str, df.select(sorted(df.columns)).collect()))
+    """The rows as text, numbers to 9 digits."""
+    shown = lambda value: f"{value:.8e}" if isinstance(value, float) else str(value)
+    return sorted(str([shown(value) for value in row]) for row in df.select(sorted(df.columns)).collect())
 
 
 def test_lines_that_land_later_in_known_periods_are_neither_lost_nor_doubled(spark, growing, tmp_path):
@@ -53,13 +56,16 @@ def test_lines_that_land_later_in_known_periods_are_neither_lost_nor_doubled(spa
     whole = jobs.line_profitability(spark, folder)
     again = streaming_regional_kpis(spark, folder, str(tmp_path / "kpis"))
     assert {r["region"]: r["lines"] for r in again.collect()} == {r["region"]: r["count"] for r in whole.where("region is not null").groupBy("region").count().collect()}
-    store = refresh_fact(spark, folder, str(tmp_path / "refresh"), unit="year")
-    assert rows(store.read()) == rows(whole.select(*store.read().columns))
-
-
-def test_a_commit_succeeds_after_an_interrupted_one(spark, small, tmp_path):
-    store = FactStore(spark, str(tmp_path / "fact"))
-    (tmp_path / "fact" / "_manifest" / "v=000000000001" / "_temporary" / "0").mkdir(parents=True)
-    fact = jobs.line_profitability(spark, small)
-    assert store.replace_all(fact) == 1
-    assert store.read().count() == fact.count()
+    refresh_fact(spark, folder, str(tmp_path / "refresh"), unit="year")
+    assert rows(refreshed_fact(spark, str(tmp_path / "refresh"))) == rows(whole)
+
+
+def test_a_repeated_batch_replaces_its_first_attempt(spark, tmp_path):
+    numbers = lambda *values: spark.createDataFrame([(value,) for value in values], "n long")
+    shape, path = struct([("n", L)]), str(tmp_path / "batches")
+    assert read_batches(spark, path, shape).count() == 0
+    append_batch(numbers(1, 2), path, 0)
+    append_batch(numbers(7), path, 1)
+    (tmp_path / "batches" / "batch=2" / "attempt=0" / "_temporary").mkdir(parents=True)
+    append_batch(numbers(8, 9), path, 1)
+    assert sorted(map(tuple, read_batches(spark, path, shape).collect())) == [(1, 0), (2, 0), (8, 1), (9, 1)]

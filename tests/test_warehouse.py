@@ -1,17 +1,19 @@
-"""Stored fact round trip, partition pruning, incremental refresh and streams."""
+"""The stored warehouse: round trip, partition pruning, reading back by name, refresh and streams."""
 
 import pytest
 from pyspark.sql import functions as F
 
+from landed_margin.operators.cleaning import clean_order_lines, impute_sack_capacity, rejected_order_lines
 from landed_margin.operators.costing import costed_from_sources
-from landed_margin.operators.regional import region_margin
-from landed_margin.plans.build import build_warehouse
-from landed_margin.plans.refresh import refresh_fact
+from landed_margin.operators.slicing import slice_fact
+from landed_margin.plans.build import build_warehouse, built_warehouse, read_sales_fact, warehouse_root
+from landed_margin.plans.reconcile import reconcile
+from landed_margin.plans.refresh import refresh_fact, refreshed_fact
+from landed_margin.schema import CLEAN_LINE_SCHEMA
 from landed_margin.sources.readers import read_sources
-from landed_margin.sources.warehouse import FactStore
+from landed_margin.sources.warehouse import latest_build, read_table
 from landed_margin.streaming.ingest import run_ingest
-from landed_margin.streaming.regional_kpis import run_regional_kpis, kpis_from_totals, TOTALS_SCHEMA
-from landed_margin.operators.cleaning import clean_order_lines
+from landed_margin.streaming.regional_kpis import regional_totals, run_regional_kpis
 
 
 @pytest.fixture(scope="module")
@@ -23,50 +25,81 @@ def same(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def same_fact(a, b):
+    """Equal rows, with computed numbers to 9 digits: the order in which an order's units are added may differ."""
+    rounded = lambda df: df.select(*(F.format_string("%.8e", c) if t == "double" else F.col(c) for c, t in df.dtypes))
+    return same(rounded(a), rounded(b))
+
+
 @pytest.mark.data
 def test_build_round_trip_and_pruning(spark, small, scratch):
     src = read_sources(spark, small)
-    result = build_warehouse(spark, src, scratch)
+    profile = build_warehouse(spark, src, scratch)
     expected = costed_from_sources(src)
-    assert same(result.fact, expected)
-    assert result.profile.count() == 4
-    assert {r.source for r in result.profile.collect()} == {
-        "order_lines", "product_master", "freight_tariffs", "customer_master"}
-    # Running the build again replaces the fact in full: same rows, new version.
-    again = build_warehouse(spark, src, scratch)
-    assert again.version == result.version + 1 and same(again.fact, expected)
-    store = FactStore(spark, f"{scratch}/sales_fact")
-    region = expected.where("region is not null").select("region").first().region
-    part = store.read(regions=[region], months=[1])
-    assert same(part, expected.where((F.col("region") == region) & (F.col("month") == 1)))
-    plan = part._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters" in plan
-    assert store.partitions().where((F.col("region") == region) & (F.col("month") == 1)).count() == 1
-    nulls = store.read().where(F.col("region").isNull() | F.col("month").isNull()).count()
-    assert nulls == expected.where(F.col("region").isNull() | F.col("month").isNull()).count() > 0
+    fact = read_table(spark, scratch, "sales_fact")
+    assert fact.dtypes == expected.dtypes and same_fact(fact, expected)
+    assert {r.source: r.row_count for r in profile.collect()}["order_lines"] == clean_order_lines(src.order_lines).count()
+    assert same(read_table(spark, scratch, "rejected_order_lines"), rejected_order_lines(src.order_lines))
+    assert same(read_table(spark, scratch, "product_dimension"), impute_sack_capacity(src.product_master))
+    assert same(read_table(spark, scratch, "customer_dimension"), src.customer_master)
+    nulls = F.col("region").isNull() | F.col("month").isNull()
+    assert fact.where(nulls).count() == expected.where(nulls).count() > 0
+
+    # A selection of one region and one month reads one folder, by month number or by name.
+    region = expected.where("region is not null and month = 1").first().region
+    for part in (read_sales_fact(spark, small, [region], [1], scratch), slice_fact(fact, [region], ["Januari"], [])):
+        assert part.count() == expected.where((F.col("region") == region) & (F.col("month") == 1)).count()
+        assert len(part.select(F.regexp_replace(F.input_file_name(), "/[^/]*$", "")).distinct().collect()) == 1
+        scan = part._jdf.queryExecution().executedPlan().toString()
+        filters = next(line for line in scan.splitlines() if "PartitionFilters" in line)
+        assert "region" in filters.split("PartitionFilters")[1].split("PushedFilters")[0] and "month" in filters.split("PartitionFilters")[1].split("PushedFilters")[0]
+
+    before = latest_build(spark, scratch)
+    build_warehouse(spark, src, scratch)
+    assert latest_build(spark, scratch) > before and read_table(spark, scratch, "sales_fact").count() == expected.count()
+
+
+@pytest.mark.data
+def test_a_source_that_changed_gets_another_warehouse(spark, small, scratch):
+    for name in ("order_lines", "customer_master", "product_master", "freight_tariffs"):
+        spark.read.parquet(f"{small}/{name}.parquet").limit(50).write.parquet(f"{scratch}/{name}.parquet")
+    first = built_warehouse(spark, scratch)
+    assert warehouse_root(spark, scratch) == first
+    spark.read.parquet(f"{small}/order_lines.parquet").limit(5).write.mode("append").parquet(f"{scratch}/order_lines.parquet")
+    assert warehouse_root(spark, scratch) != first
+
+
+@pytest.mark.data
+def test_reconciliation_reads_every_object_by_name(spark, small, scratch):
+    with pytest.raises(LookupError):
+        reconcile(spark, scratch)
+    src = read_sources(spark, small)
+    build_warehouse(spark, src, scratch, view_prefix="checked_")
+    rows = {r.object: r for r in reconcile(spark, scratch, "checked_").collect()}
+    assert len(rows) == 7 and rows["tariff_dimension"].row_count == src.freight_tariffs.count()
+    for name in ("regional_profitability_view", "product_region_fit_view", "customer_loyalty_view"):
+        for figure in ("volume", "revenue", "gross_profit"):
+            assert rows[name][figure] == pytest.approx(rows["sales_fact"][figure])
+    spark.catalog.dropTempView("checked_customer_loyalty")
+    with pytest.raises(Exception, match="checked_customer_loyalty"):
+        reconcile(spark, scratch, "checked_")
 
 
 @pytest.mark.data
 def test_incremental_refresh_survives_a_stop(spark, small, scratch):
-    store = refresh_fact(spark, small, scratch, unit="quarter", max_batches=3)
-    first = store.meta()["batch_start"]
-    assert store.read().count() > 0
-    store = refresh_fact(spark, small, scratch, unit="quarter")
-    assert store.meta()["batch_start"] > first
-    assert same(store.read(), costed_from_sources(read_sources(spark, small)))
-    # Nothing left to do: a third run changes nothing.
-    version = store.current_version()
-    assert refresh_fact(spark, small, scratch, unit="quarter").current_version() == version
+    first = refresh_fact(spark, small, scratch, unit="year", max_batches=2)
+    assert len(first) == 2 and refreshed_fact(spark, scratch).count() > 0
+    rest = refresh_fact(spark, small, scratch, unit="year")
+    assert rest and not set(rest) & set(first)
+    assert same_fact(refreshed_fact(spark, scratch), costed_from_sources(read_sources(spark, small)))
+    assert refresh_fact(spark, small, scratch, unit="year") == []
 
 
 def _split_uploads(spark, small, folder):
     """Write the order lines as uploads by landing half-year, oldest first."""
     lines = spark.read.parquet(f"{small}/order_lines.parquet")
-    halves = [r.h for r in lines.select(F.date_format("loaded_at", "yyyy").alias("y"),
-                                        F.expr("date_format(loaded_at, 'yyyy') || '-' || "
-                                               "cast(ceil(month(loaded_at) / 6) as string)").alias("h"))
-              .select("h").distinct().orderBy("h").collect()]
     key = F.expr("date_format(loaded_at, 'yyyy') || '-' || cast(ceil(month(loaded_at) / 6) as string)")
+    halves = [r.h for r in lines.select(key.alias("h")).distinct().orderBy("h").collect()]
     for i, h in enumerate(halves):
         lines.where(key == h).coalesce(1).write.parquet(f"{folder}/upload-{i:03d}")
     return len(halves)
@@ -75,12 +108,10 @@ def _split_uploads(spark, small, folder):
 @pytest.mark.data
 def test_streaming_ingest_counts_each_row_once(spark, small, scratch):
     uploads = f"{scratch}/uploads"
-    n = _split_uploads(spark, small, uploads)
-    assert n > 2
+    assert _split_uploads(spark, small, uploads) > 2
     clean_path, quarantine = run_ingest(spark, uploads, f"{scratch}/state", pattern="*.parquet")
     run_ingest(spark, uploads, f"{scratch}/state", pattern="*.parquet")
     src = read_sources(spark, small)
-    from landed_margin.schema import CLEAN_LINE_SCHEMA
     assert same(spark.read.schema(CLEAN_LINE_SCHEMA).parquet(clean_path), clean_order_lines(src.order_lines))
     total = spark.read.parquet(clean_path).count() + spark.read.parquet(quarantine).count()
     assert total == src.order_lines.count()
@@ -90,13 +121,10 @@ def test_streaming_ingest_counts_each_row_once(spark, small, scratch):
 def test_streaming_kpis_follow_late_lines(spark, small, scratch):
     uploads = f"{scratch}/uploads"
     _split_uploads(spark, small, uploads)
-    store = run_regional_kpis(spark, small, f"{scratch}/kpis", uploads=uploads, pattern="*.parquet")
-    fact = costed_from_sources(read_sources(spark, small))
-    assert same(store.read(), fact)
-    got = kpis_from_totals(spark.read.schema(TOTALS_SCHEMA).parquet(store.meta()["kpi_totals"]))
-    want = region_margin(fact.where("region is not null"))
-    joined = got.join(want, "region")
-    assert joined.count() == want.count() == got.count()
-    for r in joined.collect():
-        assert r.weighted_margin_pct == pytest.approx(want.where(F.col("region") == r.region).first().weighted_margin_pct)
-    assert same(got.select("region", "revenue", "gross_profit"), want.select("region", "revenue", "gross_profit"))
+    got = {r.region: r for r in run_regional_kpis(spark, small, f"{scratch}/kpis", uploads=uploads, pattern="*.parquet").collect()}
+    want = regional_totals(costed_from_sources(read_sources(spark, small))).where("region is not null").collect()
+    assert len(got) == len(want)
+    for row in want:
+        assert got[row.region].lines == row.lines
+        for figure in ("volume", "revenue", "landed_cost", "gross_profit"):
+            assert got[row.region][figure] == pytest.approx(row[figure])
