@@ -4,6 +4,7 @@ from landed_margin.functions.numbers import (
     number_or_zero,
     parse_number,
     round_half_even,
+    rounded_mean,
     strip_ws,
     weighted_margin,
 )
@@ -26,5 +27,5 @@ from landed_margin.functions.text import (
 __all__ = [
     "date_text", "distinct_list", "grouped_integer", "margin_band", "month_name", "number_or_zero",
     "parse_number", "parse_order_date", "percent_text", "product_label",
-    "quarter_label", "round_half_even", "rupiah_text", "strip_ws", "weighted_margin", "with_calendar",
+    "quarter_label", "round_half_even", "rounded_mean", "rupiah_text", "strip_ws", "weighted_margin", "with_calendar",
 ]

@@ -42,6 +42,15 @@ def round_half_even(x: Column, places: int = 2) -> Column:
     return F.rint(x * F.lit(scale)) / F.lit(scale) + F.lit(0.0)
 
 
+def rounded_mean(column: str, places: int = 2) -> Column:
+    """Aggregate: mean of a column whose values are rounded to ``places``.
+
+    They are added up as whole numbers, so the mean is exact in any order.
+    """
+    scale = float(10 ** places)
+    return F.avg(F.rint(F.col(column) * F.lit(scale))) / F.lit(scale)
+
+
 def weighted_margin(profit_sum: Column, revenue_sum: Column) -> Column:
     """Ratio of sums as a percentage to two places; null when revenue sums to 0."""
     return round_half_even(F.try_divide(profit_sum, revenue_sum) * F.lit(100.0))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landed_margin.functions.numbers import rounded_mean
 from landed_margin.functions.text import distinct_list
 from landed_margin.operators import sql_parts as q
 from landed_margin.operators.slicing import SLICE_CTES, reportable
@@ -26,7 +27,7 @@ def regional_profitability_view(fact: DataFrame) -> DataFrame:
                  F.sum("revenue").alias("revenue"),
                  F.sum("landed_cost").alias("landed_cost"),
                  F.sum("gross_profit").alias("gross_profit"),
-                 F.avg("margin_pct").alias("avg_margin_pct"),
+                 rounded_mean("margin_pct").alias("avg_margin_pct"),
                  F.avg("unit_freight").alias("avg_unit_freight")))
 
 
@@ -38,7 +39,7 @@ def product_region_fit_view(fact: DataFrame) -> DataFrame:
                  F.sum("revenue").alias("revenue"),
                  F.sum("landed_cost").alias("landed_cost"),
                  F.sum("gross_profit").alias("gross_profit"),
-                 F.avg("margin_pct").alias("avg_margin_pct"),
+                 rounded_mean("margin_pct").alias("avg_margin_pct"),
                  F.avg("unit_landed_cost").alias("avg_unit_landed_cost"),
                  F.avg("unit_price").alias("avg_unit_price")))
 
@@ -52,7 +53,7 @@ def customer_loyalty_view(fact: DataFrame) -> DataFrame:
                  F.sum("qty").alias("volume"),
                  F.sum("revenue").alias("revenue"),
                  F.sum("gross_profit").alias("gross_profit"),
-                 F.avg("margin_pct").alias("avg_margin_pct"),
+                 rounded_mean("margin_pct").alias("avg_margin_pct"),
                  distinct_list(_col("model"), ",").alias("favourite_models")))
 
 
@@ -76,21 +77,21 @@ def register_views(fact: DataFrame, prefix: str = "") -> dict[str, DataFrame]:
 REGIONAL_PROFITABILITY_VIEW_SQL = f"""WITH {SLICE_CTES}
 SELECT region, province, month, month_name, quarter, count(DISTINCT order_id) AS orders,
        sum(qty) AS volume, sum(revenue) AS revenue, sum(landed_cost) AS landed_cost,
-       sum(gross_profit) AS gross_profit, avg(margin_pct) AS avg_margin_pct,
+       sum(gross_profit) AS gross_profit, avg(round_even(margin_pct * 100, 0)) / 100 AS avg_margin_pct,
        avg(unit_freight) AS avg_unit_freight
 FROM reportable GROUP BY region, province, month, month_name, quarter"""
 
 PRODUCT_REGION_FIT_VIEW_SQL = f"""WITH {SLICE_CTES}
 SELECT region, province, product_id, model, category, month, month_name,
        sum(qty) AS volume, sum(revenue) AS revenue, sum(landed_cost) AS landed_cost,
-       sum(gross_profit) AS gross_profit, avg(margin_pct) AS avg_margin_pct,
+       sum(gross_profit) AS gross_profit, avg(round_even(margin_pct * 100, 0)) / 100 AS avg_margin_pct,
        avg(unit_landed_cost) AS avg_unit_landed_cost, avg(unit_price) AS avg_unit_price
 FROM reportable GROUP BY region, province, product_id, model, category, month, month_name"""
 
 CUSTOMER_LOYALTY_VIEW_SQL = f"""WITH {SLICE_CTES}
 SELECT customer_id, customer_name, region, province, city, count(DISTINCT order_id) AS orders,
        sum(qty) AS volume, sum(revenue) AS revenue, sum(gross_profit) AS gross_profit,
-       avg(margin_pct) AS avg_margin_pct,
+       avg(round_even(margin_pct * 100, 0)) / 100 AS avg_margin_pct,
        CASE WHEN count(model) > 0 THEN array_to_string(list_sort(list_distinct(list(model))), ',') END
          AS favourite_models
 FROM reportable GROUP BY customer_id, customer_name, region, province, city"""

@@ -46,19 +46,20 @@ def regional_page(slice_: DataFrame, cfg: CostingConfig = DEFAULT_CONFIG) -> Dat
     add the few totals up for all four sections; only the number of distinct
     orders needs the lines again. An empty slice gives no rows.
     """
-    measures = {"qty": "volume", "revenue": "revenue", "landed_cost": "landed_cost", "gross_profit": "gross_profit", "margin_pct": "margins"}
+    measures = {"volume": F.col("qty"), "revenue": F.col("revenue"), "landed_cost": F.col("landed_cost"), "gross_profit": F.col("gross_profit"),
+                "margins": F.rint(F.col("margin_pct") * 100)}  # margins have two places, so whole numbers keep their mean exact
     totals = slice_.groupBy("region", "province", "month", "month_name").agg(
-        F.count("*").alias("lines"), *(F.sum(column).alias(name) for column, name in measures.items()))
+        F.count("*").alias("lines"), *(F.sum(column).alias(name) for name, column in measures.items()))
     region, province, month, month_name = (F.col(name) for name in ("region", "province", "month", "month_name"))
     grouped = totals.groupingSets([[], [region, province], [region], [region, month, month_name]], region, province, month, month_name).agg(
-        F.grouping_id().alias("level"), *(F.sum(name).alias(name) for name in ["lines", *measures.values()]))
+        F.grouping_id().alias("level"), *(F.sum(name).alias(name) for name in ["lines", *measures]))
     # A level has a bit for each column that it adds up over: region 8, province 4, month 2, month name 1.
     section = F.when(F.col("level") == 15, "kpi").when(F.col("level") == 3, "province").when(F.col("level") == 7, "region").otherwise("month")
     margin = weighted_margin(F.col("gross_profit"), F.col("revenue"))
     rows = grouped.where(F.col("lines") > 0).withColumns({
         "section": section,
         "orders": slice_.agg(F.count_distinct("order_id")).scalar(),
-        "avg_margin_pct": F.col("margins") / F.col("lines"),
+        "avg_margin_pct": F.col("margins") / F.col("lines") / 100,
         "weighted_margin_pct": margin,
         "meets_target": margin >= cfg.margin_target,
     })
@@ -76,18 +77,18 @@ def product_region_page(slice_: DataFrame, focus_models: Selection = None, cfg:
     customers. ``focus_models`` narrows all sections but the comparison.
     """
     shared_dir(slice_.sparkSession)
-    measures = ["qty", "revenue", "gross_profit", "margin_pct", "unit_landed_cost", "unit_price"]
-    totals = slice_.groupBy("region", "model", "category").agg(F.count("*").alias("lines"), *(F.sum(name).alias(name) for name in measures)).checkpoint()
-    mean = lambda name: F.sum(name) / F.sum("lines")
+    measures = ["qty", "revenue", "gross_profit", "unit_landed_cost", "unit_price"]
+    margins = F.sum(F.rint(F.col("margin_pct") * 100)).alias("margins")
+    totals = slice_.groupBy("region", "model", "category").agg(F.count("*").alias("lines"), margins, *(F.sum(name).alias(name) for name in measures)).checkpoint()
 
     products = narrow_models(totals, focus_models).where(F.col("model").isNotNull()).select(
         "region", "model", "category", product_label(F.col("model"), F.col("category")).alias("product_label"),
-        F.col("qty").alias("volume"), "revenue", "gross_profit", (F.col("margin_pct") / F.col("lines")).alias("avg_margin_pct"),
+        F.col("qty").alias("volume"), "revenue", "gross_profit", (F.col("margins") / F.col("lines") / 100).alias("avg_margin_pct"),
         (F.col("unit_landed_cost") / F.col("lines")).alias("avg_unit_landed_cost"), (F.col("unit_price") / F.col("lines")).alias("avg_unit_price"))
     keys = ["region", "model", "category"]
     quadrants = prod.product_quadrants(products, cfg).select(*keys, "high_volume", "high_margin")
     bands = prod.product_margin_bands(products, cfg).select(*keys, "margin_band")
-    models = totals.groupBy("region", "model").agg(F.sum("qty").alias("volume"), mean("margin_pct").alias("avg_margin_pct"), F.sum("revenue").alias("revenue"))
+    models = totals.groupBy("region", "model").agg(F.sum("qty").alias("volume"), (F.sum("margins") / F.sum("lines") / 100).alias("avg_margin_pct"), F.sum("revenue").alias("revenue"))
     sections = {
         "product": products.join(quadrants, keys).join(bands, keys),
         "top": prod.top_products(products, cfg),

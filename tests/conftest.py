@@ -2,6 +2,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import SparkSession
 
@@ -43,22 +44,20 @@ def duck(source_dir: str):
     return con
 
 
-def normalized(pdf, columns):
-    pdf = pdf.copy()
-    for c in pdf.columns:
-        kind = str(pdf[c].dtype)
-        if pdf[c].dtype.kind in "fiu" or kind.startswith(("Int", "Float")):
-            # Sums of floating-point numbers differ in their last digits with the order of the rows.
-            pdf[c] = pdf[c].astype("float64").map(lambda x: f"{x:.9g}")
-        pdf[c] = pdf[c].astype(str)
-    return pdf.sort_values(list(columns)).reset_index(drop=True)
+def sortable(pdf):
+    """The rows in an order that small differences between numbers don't change: by text first, then by rounded numbers."""
+    numbers = [c for c in pdf.columns if pdf[c].dtype.kind in "fiu" or str(pdf[c].dtype).startswith(("Int", "Float"))]
+    others = [c for c in pdf.columns if c not in numbers]
+    pdf = pdf.astype({c: "float64" for c in numbers} | {c: str for c in others})
+    keys = pdf[others].join(pdf[numbers].map(lambda x: float(f"{x:.6g}")))
+    return pdf.loc[keys.sort_values([*others, *numbers]).index].reset_index(drop=True), numbers, others
 
 
 def assert_same_rows(spark_df, sql: str, con):
-    got = spark_df.toPandas()
-    want = con.execute(sql).df()
+    """Equal rows; sums of floating-point numbers may differ by 1 in 10^9, as their last digits depend on the rows' order."""
+    got, want = spark_df.toPandas(), con.execute(sql).df()
     assert list(want.columns) == list(got.columns)
-    a, b = normalized(got, got.columns), normalized(want, got.columns)
-    assert len(a) == len(b)
-    diff = a.merge(b, how="outer", indicator=True)
-    assert (diff["_merge"] == "both").all(), diff[diff["_merge"] != "both"].head(10).to_string()
+    assert len(got) == len(want)
+    (a, numbers, others), (b, _, _) = sortable(got), sortable(want)
+    same = np.isclose(a[numbers], b[numbers], rtol=1e-9, atol=1e-6, equal_nan=True).all(axis=1) & (a[others] == b[others]).all(axis=1)
+    assert same.all(), f"{a[~same].head(10).to_string()}\n{b[~same].head(10).to_string()}"

@@ -89,4 +89,5 @@ def test_trend_series_matches_brute_force(fact):
 def test_repartitioning_does_not_change_reports(fact):
     a = regional.region_margin(slicing.slice_fact(fact)).collect()
     b = regional.region_margin(slicing.slice_fact(fact.repartition(13))).collect()
-    assert sorted(a) == sorted(b)
+    for left, right in zip(sorted(a), sorted(b), strict=True):
+        assert left.region == right.region and left[1:] == pytest.approx(right[1:], rel=1e-12)
