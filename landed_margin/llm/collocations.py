@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from landed_margin.llm.shared import stored, table
-from landed_margin.llm.shingles import GOLDEN, mixed
+from landed_margin.llm.shingles import GOLDEN, mixed, runs_of
 
 #: What ends a piece of text becomes a full stop, what parts words a space, and A-Z lower case.
 ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -36,10 +36,7 @@ def words_of(texts: Sequence[bytes]) -> pa.Array:
     """The words of all texts in order, with a full stop wherever a piece ends; the first is a full stop."""
     joined = b" . " + b".".join(texts).translate(BYTES).replace(b".", b" . ") + b" "
     data = np.frombuffer(joined, np.uint8)
-    letter = data != 32
-    edges = np.flatnonzero(letter[1:] != letter[:-1]) + 1
-    offsets = np.append(0, np.cumsum(edges[1::2] - edges[::2]))
-    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data[letter])])
+    return runs_of(data, data != 32)[1]
 
 
 def slices(texts: pa.Array, longest: int, size: int) -> Iterator[tuple[pa.Array, int]]:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from landed_margin.llm.shared import arrow_rows, checkpointed, table
+from landed_margin.llm.shingles import runs_of
 
 PIECE_COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 PIECES = StructType([StructField(name, LongType()) for name in PIECE_COLUMNS])
@@ -29,11 +30,13 @@ PIECES = StructType([StructField(name, LongType()) for name in PIECE_COLUMNS])
 SEQUENCE_BITS = 32
 #: Words whose token ids a worker remembers: so many recent ones, and as many older ones.
 REMEMBERED_WORDS = 750_000
+#: Words that the tokenizer gets as one text; it is slower with long ones.
+AT_ONCE = 200
 #: Punctuation that often ends a word and never ends a special token.
 CLOSING = ".,;:!?*#$%&)]\""
-#: Control characters that str.split() takes for white space and tokenizers don't.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
-WORD = re.compile(rf"(?:[{SEPARATORS}]|\S)+")
+#: White space beyond ASCII, and a table that makes that of ASCII blanks (other control characters have token ids).
+WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+BLANKS = bytes.maketrans(b"\t\n\x0b\x0c\r", b"     ")
 _remembered: dict[str, list[dict[str, bytes]]] = {}
 
 
@@ -61,27 +64,40 @@ class WordEncoder:
         self.memory = _remembered.setdefault(definition, [{}, {}])
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [_words(text) for text in texts]
+        if any(not text.isascii() and WIDE_SPACE.search(text) for text in texts):
+            texts = [WIDE_SPACE.sub(" ", text) for text in texts]
+        parts = [b"", *(text.encode() for text in texts), b""]
+        data = np.frombuffer(b" ".join(parts).translate(BLANKS), np.uint8)
+        starts, words = runs_of(data, data != 32)
+        encoded = words.dictionary_encode()
+        found = self.encode_words(encoded.dictionary.cast(pa.large_string()).to_pylist())
+        # Every word's ids are gathered from those of the distinct words, which lie one after another.
+        ids, places = np.frombuffer(b"".join(found), "<u4"), encoded.indices.to_numpy()
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        firsts, lengths = (np.cumsum(sizes) - sizes)[places], sizes[places]
+        bounds = np.append(0, np.cumsum(lengths))
+        tokens = ids[np.repeat(firsts - bounds[:-1], lengths) + np.arange(bounds[-1])]
+        texts_at = np.cumsum([len(part) + 1 for part in parts[:-1]])
+        cuts = bounds[np.searchsorted(starts, texts_at)].tolist()
+        return [tokens[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+
+    def encode_words(self, distinct: list[str]) -> list[bytes]:
         if len(self.memory[0]) > REMEMBERED_WORDS:
             self.memory[:] = {}, self.memory[0]
         words, older = self.memory
-        new = set().union(*split).difference(words)
+        new = set(distinct).difference(words)
         words.update((word, older[word]) for word in new & older.keys())
         parts = {word: _parts(word) for word in new if word not in words}
         unknown = list({part for pair in parts.values() for part in pair}.difference(words))
         if unknown:
-            encoded = self.tokenizer.encode(unknown, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, dtype="<u4").tobytes()
-            word = np.array(encoded.word_ids, dtype=np.int64)
+            lists = [unknown[start : start + AT_ONCE] for start in range(0, len(unknown), AT_ONCE)]
+            encoded = self.tokenizer.encode_batch(lists, is_pretokenized=True, add_special_tokens=False)
+            ids = np.concatenate([np.array(part.ids, dtype="<u4") for part in encoded]).tobytes()
+            word = np.concatenate([np.array(part.word_ids, dtype=np.int64) + number * AT_ONCE for number, part in enumerate(encoded)])
             bounds = (np.searchsorted(word, np.arange(len(unknown) + 1)) * 4).tolist()
             words.update((w, ids[a:b]) for w, a, b in zip(unknown, bounds, bounds[1:]))
         words.update((word, b"".join(map(words.__getitem__, pair))) for word, pair in parts.items() if len(pair) > 1 or pair[0] != word)
-        return [b"".join(map(words.__getitem__, split_text)) for split_text in split]
-
-
-def _words(text: str) -> list[str]:
-    """What white space parts, without the characters in SEPARATORS, which have token ids."""
-    return WORD.findall(text) if any(map(text.__contains__, SEPARATORS)) else text.split()
+        return list(map(words.__getitem__, distinct))
 
 
 def _parts(word: str) -> tuple[str, ...]:
@@ -94,7 +110,7 @@ def _parts(word: str) -> tuple[str, ...]:
     return (stem, tail) if tail else (stem,)
 
 
-def _text_chunks(batch: pa.RecordBatch, characters: int = 2_000_000) -> Iterator[tuple[list[int | None], list[str]]]:
+def _text_chunks(batch: pa.RecordBatch, characters: int = 4_000_000) -> Iterator[tuple[list[int | None], list[str]]]:
     """The batch's documents in chunks of about so many characters."""
     ids, texts, size = [], [], 0
     for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):

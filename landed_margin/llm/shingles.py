@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 GOLDEN, MIX_1, MIX_2 = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -29,6 +30,14 @@ def chunks(texts: list[str | None], size: int = 1_000_000) -> Iterator[list[str]
         yield chunk
 
 
+def runs_of(data: np.ndarray, letter: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The runs of bytes that are letters: where they start, and what they hold. Data begins and ends with others."""
+    edges = np.flatnonzero(letter[1:] != letter[:-1]) + 1
+    offsets = np.append(0, np.cumsum(edges[1::2] - edges[::2]))
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[letter])]
+    return edges[::2], pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def shingle_hashes(texts: list[str], words: int = 5) -> list[np.ndarray]:
     """For each text, a hash of every run of `words` words, in order.
 
