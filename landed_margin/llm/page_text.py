@@ -29,12 +29,19 @@ INLINE = set(
 MAIN = {"article", "main"}
 NOISE_TAGS = set("head title script style noscript template nav footer aside form button select textarea input iframe object svg canvas dialog menu audio video".split())
 NOISE_ROLES = set("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar toolbar".split())
+#: Elements that end a paragraph left open.
+ENDS_PARAGRAPH = set(
+    "address article aside blockquote center details dialog dd div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre "
+    "search section summary table ul".split()
+)
 #: First or last parts of class names and ids that mark an element as no part of the article.
 NOISE_NAMES = set(
     "ad ads adbox advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu breadcrumb breadcrumbs "
     "sidebar footer masthead cookie cookies consent gdpr notice notices newsletter subscribe subscription signup login social share sharing comment "
     "comments disqus related recommended popup modal overlay widget toolbar pagination pager search".split()
 )
+#: Parts of class names that say what an element holds, not what it is about.
+CONTAINER_NAMES = set("area articles bar block box button buttons container form group icons inner item items link links list panel posts section stories text thread widget wrap wrapper".split())
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 NODES = StructType([StructField("host", StringType()), StructField("node", LongType()), StructField("kind", ByteType()), StructField("value", LongType())])
 #: Parts into which a host's pages are dealt, so that a large site is spread over tasks.
@@ -50,16 +57,16 @@ def digest(text: str) -> int:
 @dataclass
 class Element:
     tag: str
-    path: str
+    path: int
     noise: bool
     main: bool
 
 
 @dataclass
 class Block:
-    """One run of text between block boundaries, and where it stands."""
+    """One run of text between block boundaries, and where it stands: its path of tags and class names as a digest."""
 
-    path: str
+    path: int
     main: bool
     style: str
     text: str
@@ -70,7 +77,7 @@ class PageParser(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack = [Element("", "", False, False)]
+        self.stack = [Element("", PAGE, False, False)]
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.inline: list[str] = []
@@ -81,9 +88,18 @@ class PageParser(HTMLParser):
             self.blocks.append(Block(at.path, at.main, " ".join(self.inline), text))
         self.parts, self.inline = [], []
 
+    def end_paragraph(self) -> None:
+        """Close the paragraph that is open, if only inline elements lie in it."""
+        self.flush()
+        place = next((i for i in range(len(self.stack) - 1, 0, -1) if self.stack[i].tag not in INLINE), 0)
+        if self.stack[place].tag == "p":
+            del self.stack[place:]
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag == "br":
             self.parts.append(" ")
+        if tag in ENDS_PARAGRAPH:
+            self.end_paragraph()
         if tag in VOID:
             return
         if tag not in INLINE:
@@ -95,7 +111,7 @@ class PageParser(HTMLParser):
         if tag in INLINE and not noise:
             self.inline.append(tag)
             return
-        path = above.path if tag in INLINE else f"{above.path}/{tag}.{names.get('class') or ''}"[-2000:]
+        path = above.path if tag in INLINE else digest(f"{above.path}/{tag}.{names.get('class') or ''}")
         self.stack.append(Element(tag, path, noise, above.main or tag in MAIN))
 
     def handle_endtag(self, tag: str) -> None:
@@ -118,6 +134,8 @@ def is_noise(tag: str, attributes: dict[str, str | None], in_main: bool) -> bool
         return True
     for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split():
         words = re.split(r"[-_]+", name.strip("-_"))
+        if in_main and not NOISE_NAMES | CONTAINER_NAMES >= set(words):
+            continue  # an article can be about share prices or notice periods
         if words[0] not in ("has", "with", "no", "without") and (words[0] in NOISE_NAMES or words[-1] in NOISE_NAMES or words[-1] == "header" and not in_main):
             return True
     return False
@@ -137,13 +155,12 @@ def style_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            nodes: dict[str, tuple[list[str], list[str]]] = {}
+            nodes: dict[int, tuple[list[str], list[str]]] = {}
             for block in (blocks := page_blocks(html)):
                 styles, texts = nodes.setdefault(block.path, ([], []))
                 styles.append(block.style)
                 texts.append(block.text)
-            for path, (styles, texts) in nodes.items():
-                node = digest(path)
+            for node, (styles, texts) in nodes.items():
                 rows += [(host, node, 0, digest("\n".join(styles))), (host, node, 1, digest("\n".join(texts)))]
             rows.append((host, PAGE, 1, digest("\n".join(block.text for block in blocks))))
         yield arrow_rows(rows, NODES)
@@ -152,17 +169,18 @@ def style_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def template_nodes(pages: DataFrame, least_pages: int, least_importance: float) -> DataFrame:
     """Each host's style nodes of low importance: host, template (an array of nodes).
 
-    A node's importance is the larger of the entropies of its presentation and its
-    text over the pages that have it, 0 when all are alike and 1 when all differ.
-    Hosts whose pages are mostly copies of each other have no template to tell.
+    A node's importance is the larger of the entropies, in bits, of its presentation
+    and its text over the pages that have it: 0 when all are alike, 1 when two texts
+    are equally frequent, on a host of any size. Hosts whose pages are mostly copies
+    of each other have no template to tell.
     """
     counts = pages.mapInArrow(style_nodes, NODES).groupBy("host", "node", "kind", "value").agg(F.count("*").alias("n"))
     pages_with = F.sum("n")
-    entropy = 1 - F.sum(F.col("n") * F.log("n")) / (pages_with * F.log(F.greatest(pages_with, F.lit(2))))
+    entropy = F.log2(pages_with) - F.sum(F.col("n") * F.log2("n")) / pages_with
     kinds = counts.groupBy("host", "node", "kind").agg(pages_with.alias("pages"), entropy.alias("entropy"))
     nodes = kinds.groupBy("host", "node").agg(F.max("pages").alias("pages"), F.max("entropy").alias("importance"))
     low = (F.col("node") != PAGE) & (F.col("pages") >= least_pages) & (F.col("importance") < least_importance)
-    hosts = nodes.groupBy("host").agg(F.collect_list(F.when(low, F.col("node"))).alias("template"), F.max(F.when(F.col("node") == PAGE, F.col("importance"))).alias("variety"))
+    hosts = nodes.groupBy("host").agg(F.collect_list(F.when(low, F.col("node"))).alias("template"), F.max(F.when(F.col("node") == PAGE, F.col("importance") / F.log2(F.greatest("pages", F.lit(2))))).alias("variety"))
     return hosts.where((F.size("template") > 0) & (F.col("variety") >= 0.5)).select("host", "template")
 
 
@@ -170,7 +188,7 @@ def host_of(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), HOST, 1))
 
 
-def extract_main_text(pages: DataFrame, least_pages: int = 8, least_importance: float = 0.1) -> DataFrame:
+def extract_main_text(pages: DataFrame, least_pages: int = 8, least_importance: float = 0.5) -> DataFrame:
     """The main text of every page: page_id, url, text, n_chars.
 
     Character references are decoded, white space inside a block becomes one space,
@@ -186,7 +204,7 @@ def extract_main_text(pages: DataFrame, least_pages: int = 8, least_importance:
             rows = []
             for page, url, html, template in zip(*(batch[name].to_pylist() for name in ("page_id", "url", "html", "template"))):
                 cut = set(template or ())
-                text = " ".join(block.text for block in page_blocks(html) if not cut or digest(block.path) not in cut)
+                text = " ".join(block.text for block in page_blocks(html) if block.path not in cut)
                 rows.append((page, url, text, len(text)))
             yield arrow_rows(rows, shape)
 
