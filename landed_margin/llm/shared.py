@@ -21,11 +21,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, which `spark.checkpoint.dir` names.
 
-    A session without one (a local run) gets a temporary folder.
+    A local session without one gets a temporary folder; on a cluster the setting is required.
     """
     context = spark.sparkContext
     if not context.getCheckpointDir():
-        context.setCheckpointDir(context.getConf().get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="checkpoints-"))
+        folder = context.getConf().get("spark.checkpoint.dir")
+        if not folder and not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
     return context.getCheckpointDir()
 
 
