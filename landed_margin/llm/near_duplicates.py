@@ -15,14 +15,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField, StructType
 
 from landed_margin.llm.components import connected_components
-from landed_margin.llm.shared import checkpointed, table
+from landed_margin.llm.shared import arrow_rows, checkpointed, stored, table
 from landed_margin.llm.shingles import GOLDEN, chunks, mixed, shingle_hashes
 
 REGISTERS, BANDS, ROWS = 128, 25, 5
 SHINGLE_WORDS = 5
+COMPARED = StructType([
+    StructField("hub", LongType()), StructField("doc_id", LongType()), StructField("similarity", DoubleType()),
+    StructField("size", LongType()), StructField("inside", LongType()), StructField("outside", ArrayType(LongType())),
+])
 
 
 def prob_minhash(elements: np.ndarray, weights: np.ndarray, registers: int = REGISTERS) -> np.ndarray:
@@ -70,19 +74,56 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [np.unique(hashes).tobytes() for chunk in chunks(batch["text"].to_pylist()) for hashes in shingle_hashes(chunk, SHINGLE_WORDS)]
+        sets = [np.unique(hashes.view(np.int64)).tobytes() for chunk in chunks(batch["text"].to_pylist()) for hashes in shingle_hashes(chunk, SHINGLE_WORDS)]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
 
 
-def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The Jaccard similarity of every pair (a, b) of shingle sets."""
+def _against_hubs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each text's shingles (right) have in common with its hub's (left), and which the hub lacks."""
     for batch in batches:
-        found = []
-        for left, right in zip(batch["left"].to_pylist(), batch["right"].to_pylist()):
-            x, y = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            found.append(shared / max(1, len(x) + len(y) - shared))
-        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(found, pa.float64())], names=["a", "b", "similarity"])
+        rows = []
+        for hub, doc_id, left, right in zip(*(batch[name].to_pylist() for name in ("hub", "doc_id", "left", "right"))):
+            x, y = np.frombuffer(left, np.int64), np.frombuffer(right, np.int64)
+            outside = np.setdiff1d(y, x, assume_unique=True)
+            inside = len(y) - len(outside)
+            rows.append((hub, doc_id, inside / max(1, len(x) + len(outside)), len(y), inside, outside))
+        yield arrow_rows(rows, COMPARED)
+
+
+def pairs_to_compare(groups: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (hub, doc_id) of texts that can be similar, from groups (hub, doc_id, component, size, inside, outside).
+
+    Texts of x and y shingles are only similar if they share t / (1 + t) * (x + y) of them.
+    The hub's shingles give at most as many as the text with fewer of them has; the
+    others must be shared outside the hub. So texts are matched by their rarest shingles
+    outside it, as many as it takes to meet every partner. Texts so much smaller than
+    the hub that they need none outside are matched by size. No similar pair of one
+    hub's texts from different components is lost.
+    """
+    part, slack = threshold / (1 + threshold), 1e-6
+    spread = groups.groupBy("hub").agg(F.min("size").alias("least"), F.min("component").alias("low"), F.max("component").alias("high"))
+    groups = groups.join(spread.where("low < high").select("hub", "least"), "hub")
+    smallest = F.greatest(threshold * F.col("size"), F.col("least"))
+    needed = F.greatest(F.lit(1), F.ceil(part * (F.col("size") + smallest) - F.col("inside") - slack)).cast("int")
+    texts = stored(groups.select("hub", "doc_id", "component", "size", "inside", smallest.alias("smallest"), needed.alias("needed"), "outside"))
+
+    outside = texts.select("hub", "doc_id", "component", F.explode("outside").alias("shingle"))
+    common = outside.groupBy("hub", "shingle").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    rare = outside.join(common.select("hub", "shingle", "n"), ["hub", "shingle"]).groupBy("hub", "doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("rare"))
+    texts = texts.drop("outside")
+    first = F.slice("rare", F.lit(1), F.greatest(F.lit(0), F.size("rare") - F.col("needed") + 1))
+    keyed = stored(rare.join(texts, ["hub", "doc_id"]).select("hub", "doc_id", "component", "size", F.explode(first).alias("key")).withColumn("key", F.col("key.shingle")))
+    other = keyed.select("hub", "key", F.col("doc_id").alias("b"), F.col("component").alias("of_b"), F.col("size").alias("b_size"))
+    alike = F.least("size", "b_size") >= threshold * F.greatest("size", "b_size") - slack
+    sharing = keyed.join(other, ["hub", "key"]).where((F.col("component") < F.col("of_b")) & alike)
+
+    most = F.col("inside") / part - F.col("size") + slack
+    small = texts.where(most >= F.col("smallest") - slack).select("hub", "doc_id", "component", "size", most.alias("most"))
+    sizes = small.select("hub", F.col("size").alias("b_size")).distinct()
+    other = small.select("hub", F.col("doc_id").alias("b"), F.col("component").alias("of_b"), F.col("size").alias("b_size"), F.col("most").alias("b_most"))
+    within = small.join(sizes, "hub").where((F.col("b_size") <= F.col("most")) & alike).join(other, ["hub", "b_size"])
+    within = within.where((F.col("component") < F.col("of_b")) & (F.col("size") <= F.col("b_most")))
+    return sharing.select(F.col("doc_id").alias("hub"), F.col("b").alias("doc_id")).unionByName(within.select(F.col("doc_id").alias("hub"), F.col("b").alias("doc_id"))).distinct()
 
 
 def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -91,10 +132,10 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
     Documents are linked when their texts are equal, or their sets of five-word
     shingles have a Jaccard similarity of `threshold` or more; linked documents share
     a class. Equal texts are compared as one. In every band, texts are first compared
-    with a hub, the one that shares most bands with others. Texts that this leaves in
-    different classes are then compared with each other, unless their distances from
-    the hub differ so much that they can't be similar (Jaccard distance obeys the
-    triangle inequality). So no candidate pair between classes is passed over.
+    with a hub, the one that shares most bands with others, and those unlike it with a
+    second hub. Texts that this leaves in different classes are compared with each other
+    if they share enough shingles that the first hub lacks: see `pairs_to_compare`. So no
+    similar pair that shares a band is passed over, and large groups aren't compared in pairs.
 
     Null and empty texts are equal texts. Repeated rows give repeated results. Rows
     without doc_id are left out. Other columns are ignored.
@@ -111,39 +152,35 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8) -> Data
     shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
     members = checkpointed(banded.join(shared, "band"))
     central = members.groupBy("doc_id").agg(F.sum("size").alias("links"))
-    members = members.select("doc_id", "band").join(central, "doc_id")
-    hubs = members.groupBy("band").agg((-F.max(F.struct("links", -F.col("doc_id"))).getField("col2")).alias("hub"))
-    members = checkpointed(members.select("doc_id", "band").join(hubs, "band"))
+    members = _with_hubs(members.select("doc_id", "band").join(central, "doc_id"))
 
     sets = checkpointed(texts.join(central.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_shingle_sets, "doc_id long, shingles binary"))
 
     def compared(pairs: DataFrame) -> DataFrame:
-        left, right = (sets.select(F.col("doc_id").alias(key), F.col("shingles").alias(side)) for key, side in (("a", "left"), ("b", "right")))
-        joined = _ordered(pairs).distinct().join(left, "a").join(right, "b").select("a", "b", "left", "right")
-        return joined.mapInArrow(_similarities, "a long, b long, similarity double")
-
-    similar = F.col("similarity") >= threshold - 1e-9
-    stars = checkpointed(compared(members.where("hub != doc_id").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))))
-    links = stars.where(similar).select("a", "b")
-    classes = connected_components(links).withColumnRenamed("node", "doc_id")
-    placed = members.join(classes, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    split = sizes.groupBy("band").agg(F.count("*").alias("classes"), F.max(F.struct("n", "component")).alias("most")).where("classes > 1")
-    apart = placed.join(split.select("band", F.col("most.component").alias("main")), "band").withColumns({"a": F.least("doc_id", "hub"), "b": F.greatest("doc_id", "hub")})
-    apart = apart.join(stars, ["a", "b"], "left").withColumn("far", 1 - F.coalesce("similarity", F.lit(1.0)))
-    apart = checkpointed(apart.select("band", "doc_id", "component", "main", "far"))
-    minor = apart.where("component != main").select("band", F.col("doc_id").alias("a"), F.col("component").alias("of_a"), F.col("far").alias("far_a"))
-    others = apart.select("band", F.col("doc_id").alias("b"), F.col("component").alias("of_b"), F.col("far").alias("far_b"))
-    near = (F.abs(F.col("far_a") - F.col("far_b")) <= 1 - threshold + 1e-9) & (F.col("far_a") > 0) & (F.col("far_b") > 0)
-    across = minor.join(others, "band").where((F.col("of_a") != F.col("of_b")) & near).select("a", "b")
-    classes = connected_components(links.unionByName(compared(across).where(similar).select("a", "b"))).select(F.col("node").alias("doc_id"), "component")
+        left, right = (sets.select(F.col("doc_id").alias(key), F.col("shingles").alias(side)) for key, side in (("hub", "left"), ("doc_id", "right")))
+        joined = pairs.where("hub != doc_id").select("hub", "doc_id").distinct().join(right, "doc_id").join(left, "hub")
+        return joined.select("hub", "doc_id", "left", "right").mapInArrow(_against_hubs, COMPARED)
+
+    def links(found: DataFrame) -> DataFrame:
+        return found.where(F.col("similarity") >= threshold - 1e-9).select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
+
+    stars = stored(compared(members))
+    unlike = stars.where(F.col("similarity") < threshold - 1e-9).select("hub", "doc_id")
+    second = _with_hubs(members.join(unlike, ["hub", "doc_id"], "left_semi").drop("hub"))
+    linked = stored(links(stars).unionByName(links(compared(second))))
+    classes = connected_components(linked).withColumnRenamed("node", "doc_id")
+    groups = stars.join(classes, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    linked = linked.unionByName(links(compared(pairs_to_compare(groups, threshold))))
+    classes = connected_components(linked).select(F.col("node").alias("doc_id"), "component")
 
     by_copy = copies.select("copy", "doc_id").join(classes, "doc_id", "left").select("copy", F.coalesce("component", "doc_id").alias("class_id"))
     return sketches.select("doc_id", "copy").join(by_copy, "copy").select("doc_id", "class_id")
 
 
-def _ordered(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+def _with_hubs(members: DataFrame) -> DataFrame:
+    """members (doc_id, band, links) with the hub of each band: the text with most links, or the first of those."""
+    hubs = members.groupBy("band").agg((-F.max(F.struct("links", -F.col("doc_id"))).getField("col2")).alias("hub"))
+    return checkpointed(members.join(hubs, "band"))
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:
