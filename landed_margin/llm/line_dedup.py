@@ -29,59 +29,61 @@ def base_length(length: Column, per_edit: int, most_edits: int) -> Column:
         bases.append(base)
         step = base + max(base // 4, most_edits + 1)
         base = min(step, (base // per_edit + 1) * per_edit) if base < per_edit * most_edits else step
-    found = F.lit(None).cast("int")
-    for base in bases:
-        found = F.when(length >= base, base).otherwise(found)
-    return found
+    return F.array_max(F.filter(F.array(*map(F.lit, bases)), lambda base: base <= length))
 
 
 def allowed_edits(base: Column, per_edit: int, most_edits: int) -> Column:
     return F.least(F.floor(base / per_edit), F.lit(most_edits)).cast("int")
 
 
-def segment_keys(line: Column, base: Column, edits: Column, most_edits: int, moved: bool) -> Column:
-    """Keys of the line's segments; if `moved`, also of all places to which edits can have moved a segment."""
-    size = F.floor(base / (edits + 1)).cast("int")
-    at_start = F.floor(edits / 2) + 1
-    keys = []
-    for number in range(most_edits // 2 + 1):
-        for shift in range(-number, number + 1) if moved else [0]:
-            head = size * number + shift + 1
-            tail = F.length(line) - size * (number + 1) + shift + 1
-            for side, start, count in (("head", head, at_start), ("tail", tail, edits + 1 - at_start)):
-                key = F.xxhash64(base, F.lit(side), F.lit(number), F.substring(line, start, size))
-                keys.append(F.when((number < count) & (start > 0), key))
-    return F.array_distinct(F.array_compact(F.array(*keys)))
+def segments(edits: Column, most_edits: int, moved: bool) -> Column:
+    """A line's segments by (from_end, number, shift); if `moved`, with all shifts by which edits can have moved them."""
+    choices = []
+    for count in range(1, most_edits + 1):
+        sides = [(0, number) for number in range(count // 2 + 1)] + [(1, number) for number in range(count - count // 2)]
+        shifts = lambda number: range(-number, number + 1) if moved else [0]
+        choices.append(F.array(*(F.struct(F.lit(side).alias("from_end"), F.lit(number).alias("number"), F.lit(shift).alias("shift")) for side, number in sides for shift in shifts(number))))
+    return F.element_at(F.array(*choices), edits)
+
+
+def keyed_segments(lines: DataFrame, most_edits: int, moved: bool) -> DataFrame:
+    """A row per segment of lines (number, line, length, base, edits), with a hash of what it holds and where it belongs."""
+    size = F.floor(F.col("base") / (F.col("edits") + 1)).cast("int")
+    cut = lines.select("*", F.explode(segments(F.col("edits"), most_edits, moved)).alias("segment"))
+    from_end, order, shift = (F.col(f"segment.{name}") for name in ("from_end", "number", "shift"))
+    start = F.when(from_end == 0, size * order).otherwise(F.col("length") - size * (order + 1)) + shift + 1
+    key = F.xxhash64("base", from_end, order, F.substring("line", start, size))
+    return cut.where(start > 0).select("number", "length", "edits", key.alias("key"))
 
 
 def repeated_lines(documents: DataFrame, per_edit: int = 20, most_edits: int = 5) -> DataFrame:
     """The places of lines to remove: doc_id, places (an array of line numbers from 0)."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("place", "line")).where(F.col("line").rlike(r"\S"))
-    lines = lines.withColumn("line_id", F.xxhash64("line"))
+    lines = lines.withColumn("hash", F.xxhash64("line"))
     at = F.struct("doc_id", "place")
-    distinct = stored(lines.groupBy("line_id").agg(F.min(at).alias("first"), F.first("line").alias("line")))
-
-    length, base = F.length("line"), F.col("base")
-    edits = allowed_edits(base, per_edit, most_edits)
-    own = base_length(length, per_edit, most_edits)
-    shorter = base_length(length - allowed_edits(own, per_edit, most_edits), per_edit, most_edits)
-    indexed = distinct.withColumn("base", own).where("base is not null")
-    indexed = indexed.select(F.col("line_id").alias("a"), length.alias("a_length"), edits.alias("edits"), F.explode(segment_keys(F.col("line"), base, edits, most_edits, False)).alias("key"))
-    probing = distinct.withColumn("base", F.explode(F.array_distinct(F.array_compact(F.array(own, shorter)))))
-    probing = probing.select(F.col("line_id").alias("b"), length.alias("b_length"), F.explode(segment_keys(F.col("line"), base, edits, most_edits, True)).alias("key"))
+    distinct = lines.groupBy("hash").agg(F.min(at).alias("first"), F.first("line").alias("line"))
+    distinct = stored(distinct.withColumns({"line_id": F.monotonically_increasing_id(), "length": F.length("line")}))
+
+    own = base_length(F.col("length"), per_edit, most_edits)
+    edits = allowed_edits(F.col("base"), per_edit, most_edits)
+    classed = distinct.select(F.col("line_id").alias("number"), "line", "length", F.explode(F.array(own)).alias("base")).where("base is not null").withColumn("edits", edits)
+    indexed = keyed_segments(classed, most_edits, False).select(F.col("number").alias("a"), F.col("length").alias("a_length"), "edits", "key")
+    shorter = base_length(F.col("length") - F.col("edits"), per_edit, most_edits)
+    probing = classed.withColumn("base", F.explode(F.array_distinct(F.array("base", shorter)))).where("base is not null").withColumn("edits", edits)
+    probing = keyed_segments(probing, most_edits, True).select(F.col("number").alias("b"), F.col("length").alias("b_length"), "key")
     longer = F.col("b_length") - F.col("a_length")
     once = ((longer > 0) & (longer <= F.col("edits"))) | ((longer == 0) & (F.col("a") < F.col("b")))
     pairs = stored(indexed.join(probing, "key").where(once).select("a", "b", "edits").distinct())
 
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct())
     texts = stored(distinct.join(ids, "line_id", "left_semi"))
     side = lambda name: texts.select(F.col("line_id").alias(name), F.col("first").alias(f"{name}_first"), F.col("line").alias(f"{name}_line"))
     close = F.levenshtein("a_line", "b_line", most_edits).between(0, F.col("edits"))
     similar = pairs.join(side("a"), "a").join(side("b"), "b").where(close)
     later = similar.select(F.when(F.col("a_first") < F.col("b_first"), F.col("b")).otherwise(F.col("a")).alias("line_id")).distinct()
 
-    firsts = distinct.select("line_id", "first").join(later.withColumn("copied", F.lit(True)), "line_id", "left")
-    repeated = lines.select("line_id", "doc_id", "place").join(firsts, "line_id")
+    firsts = distinct.select("line_id", "hash", "first").join(later.withColumn("copied", F.lit(True)), "line_id", "left")
+    repeated = lines.select("hash", "doc_id", "place").join(firsts.drop("line_id"), "hash")
     removed = repeated.where(F.col("copied") | (at != F.col("first")))
     return stored(removed.groupBy("doc_id").agg(F.collect_set("place").alias("places")))
 
