@@ -16,13 +16,21 @@ from landed_margin.schema import CLEAN_LINE_SCHEMA, ORDER_LINE_SCHEMA
 from landed_margin.sources.readers import conform
 from landed_margin.sources.warehouse import state_root
 
+#: Upload bytes that one micro-batch takes, however many files they are in.
+BATCH_BYTES = 2**30
+
 
 def order_line_stream(spark: SparkSession, folder: str, pattern: str = "*",
-                      files_per_batch: int = 1) -> DataFrame:
+                      files_per_batch: int | None = None) -> DataFrame:
     """Streaming read of the upload files in ``folder`` whose names match
-    ``pattern``, oldest first, with the declared schema."""
+    ``pattern``, oldest first, with the declared schema.
+
+    A micro-batch takes ``files_per_batch`` files, by default as many as make
+    up ``BATCH_BYTES``, so that many small uploads don't need a batch each.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     raw = (spark.readStream.schema(ORDER_LINE_SCHEMA)
-           .option("maxFilesPerTrigger", files_per_batch)
+           .option(*limit)
            .option("pathGlobFilter", pattern)
            .option("recursiveFileLookup", "true")
            .parquet(folder))
@@ -35,7 +43,7 @@ def order_line_files(source_dir: str) -> str:
 
 
 def run_ingest(spark: SparkSession, folder: str, root: str, pattern: str = "*",
-               cfg: CostingConfig = DEFAULT_CONFIG, files_per_batch: int = 1) -> tuple[str, str]:
+               cfg: CostingConfig = DEFAULT_CONFIG, files_per_batch: int | None = None) -> tuple[str, str]:
     """Process every upload landed in ``folder`` so far and stop; returns the
     clean and quarantine folders. Safe to run again: it resumes from its
     checkpoints and only reads uploads it has not seen."""

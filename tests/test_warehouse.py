@@ -1,5 +1,7 @@
 """The stored warehouse: round trip, partition pruning, reading back by name, refresh and streams."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,19 +111,27 @@ def _split_uploads(spark, small, folder):
 def test_streaming_ingest_counts_each_row_once(spark, small, scratch):
     uploads = f"{scratch}/uploads"
     assert _split_uploads(spark, small, uploads) > 2
-    clean_path, quarantine = run_ingest(spark, uploads, f"{scratch}/state", pattern="*.parquet")
-    run_ingest(spark, uploads, f"{scratch}/state", pattern="*.parquet")
+    clean_path, quarantine = run_ingest(spark, uploads, f"{scratch}/state", pattern="*.parquet", files_per_batch=1)
+    run_ingest(spark, uploads, f"{scratch}/state", pattern="*.parquet", files_per_batch=1)
     src = read_sources(spark, small)
     assert same(spark.read.schema(CLEAN_LINE_SCHEMA).parquet(clean_path), clean_order_lines(src.order_lines))
     total = spark.read.parquet(clean_path).count() + spark.read.parquet(quarantine).count()
     assert total == src.order_lines.count()
 
 
+def test_small_uploads_share_a_micro_batch(spark, scratch):
+    for number in range(3):
+        spark.createDataFrame([(f"O{number}", "C1", "P1", "2")], "order_id string, customer_id string, product_id string, qty string").write.parquet(f"{scratch}/uploads/{number}")
+    clean_path, _ = run_ingest(spark, f"{scratch}/uploads", f"{scratch}/state", pattern="*.parquet")
+    assert spark.read.schema(CLEAN_LINE_SCHEMA).parquet(clean_path).count() == 3
+    assert [name for name in os.listdir(f"{scratch}/state/_checkpoints/clean_lines/commits") if name.isdigit()] == ["0"]
+
+
 @pytest.mark.data
 def test_streaming_kpis_follow_late_lines(spark, small, scratch):
     uploads = f"{scratch}/uploads"
     _split_uploads(spark, small, uploads)
-    got = {r.region: r for r in run_regional_kpis(spark, small, f"{scratch}/kpis", uploads=uploads, pattern="*.parquet").collect()}
+    got = {r.region: r for r in run_regional_kpis(spark, small, f"{scratch}/kpis", uploads=uploads, pattern="*.parquet", files_per_batch=1).collect()}
     want = regional_totals(costed_from_sources(read_sources(spark, small))).where("region is not null").collect()
     assert len(got) == len(want)
     for row in want:
