@@ -44,7 +44,7 @@ def regional_kpis(changes: DataFrame) -> DataFrame:
 
 
 def run_regional_kpis(spark: SparkSession, source_dir: str, root: str, cfg: CostingConfig = DEFAULT_CONFIG,
-                      files_per_batch: int = 1, uploads: str | None = None, pattern: str = "*") -> DataFrame:
+                      files_per_batch: int | None = None, uploads: str | None = None, pattern: str = "*") -> DataFrame:
     """Stream the landed order lines into the running totals, stop, and return the regional KPIs.
 
     Masters come from ``source_dir``; uploads are the files matching
@@ -57,10 +57,10 @@ def run_regional_kpis(spark: SparkSession, source_dir: str, root: str, cfg: Cost
     def merge(batch: DataFrame, number: int) -> None:
         append_batch(clean_order_lines(batch, cfg), f"{root}/landed", number)
         landed = read_batches(spark, f"{root}/landed", CLEAN_LINE_SCHEMA).where(F.col("batch") <= number)
-        touched = landed.where(F.col("batch") == number).select("order_id").distinct()
-        lines = landed.join(touched, "order_id", "left_semi")
+        own = landed.where(F.col("batch") == number)
+        earlier = landed.where(F.col("batch") < number).join(own.select("order_id").distinct(), "order_id", "left_semi")
         costed = lambda part: cost_lines(part, products, src.freight_tariffs, cfg)
-        change = regional_totals(costed(lines)).unionByName(regional_totals(costed(lines.where(F.col("batch") < number)), -1))
+        change = regional_totals(costed(own.unionByName(earlier))).unionByName(regional_totals(costed(earlier), -1))
         append_batch(added_up(change).coalesce(1), f"{root}/changes", number)
 
     lines = order_line_stream(spark, uploads or order_line_files(source_dir), pattern, files_per_batch)
