@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landed_margin.operators import products as prod
 from landed_margin.operators import regional, slicing, views
 from landed_margin.operators.cleaning import clean_order_lines, impute_sack_capacity
-from landed_margin.operators.costing import cost_lines
+from landed_margin.operators.costing import allocate_freight, cost_lines, enrich_lines
 from landed_margin.sources.readers import conform
 from tests import worked_example as ex
 
@@ -99,3 +99,9 @@ def test_focus_defaults_to_least_region(fact):
     s = slicing.slice_fact(fact)
     assert {r.region for r in slicing.focus_region(s).collect()} == {"Jawa"}
     assert slicing.focus_region(s, "Sumatera", ["Oval"]).select(F.sum("qty")).first()[0] == 200
+
+
+def test_only_lines_on_shipment_tariffs_are_joined_to_their_orders(spark):
+    enriched = enrich_lines(clean_order_lines(conform(ex.order_lines(spark), "order_lines", missing_to_null=True)), impute_sack_capacity(ex.products(spark)), ex.tariffs(spark))
+    plan = allocate_freight(enriched)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lstrip().startswith("Union")
