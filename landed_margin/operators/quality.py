@@ -19,6 +19,7 @@ from landed_margin.operators.cleaning import CLEAN_ORDER_LINES_SQL, clean_order_
 from landed_margin.operators.costing import FACT_CTES, SACK, SHIPMENT, NONE, with_basis_class
 from landed_margin.schema import ORDER_LINE_FIELDS
 from landed_margin.sources.readers import conform, normalize_missing
+from landed_margin.sources.warehouse import set_aside
 
 _col = F.col
 #: Columns of the sources that hold numbers typed as text.
@@ -97,8 +98,13 @@ def shipment_freight_by_order(allocated: DataFrame) -> DataFrame:
 def repeated_order_lines(raw_lines: DataFrame) -> DataFrame:
     """Sets of two or more raw lines equal in every column but the upload and
     landing time (nulls equal, text exact), with copies, distinct uploads and
-    first and last landing."""
-    return (raw_lines.groupBy(*SHARED_LINE_COLUMNS)
+    first and last landing.
+
+    Hashes are counted first, so that only lines whose hash repeats are compared whole.
+    """
+    lines = raw_lines.withColumn("line_hash", F.xxhash64(*SHARED_LINE_COLUMNS))
+    hashes = set_aside(lines.groupBy("line_hash").count().where("count >= 2").select("line_hash"))
+    return (lines.join(hashes, "line_hash", "left_semi").groupBy(*SHARED_LINE_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies"),
                  F.count_distinct("source_file").alias("uploads"),
                  F.min("loaded_at").alias("first_loaded_at"),

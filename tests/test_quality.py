@@ -3,7 +3,7 @@
 import pytest
 
 from landed_margin.operators.costing import costed_from_sources
-from landed_margin.operators.quality import double_counted_revenue, source_profile
+from landed_margin.operators.quality import double_counted_revenue, repeated_order_lines, source_profile
 from landed_margin.plans import jobs
 from landed_margin.sources.readers import SourceTables, conform
 from pyspark.sql import functions as F
@@ -28,6 +28,14 @@ def test_reported_is_net_and_repeats_and_fanout(spark):
     assert {region: (r.reported_lines, r.reported_revenue) for region, r in found.items()} == costed
 
 
+def test_only_lines_that_repeat_are_compared_whole(spark):
+    lines = ex.order_lines(spark)
+    found = repeated_order_lines(lines.unionByName(lines.where("remarks = 'line 1'")))
+    assert [(r.remarks, r.copies, r.uploads) for r in found.collect()] == [("line 1", 2, 1)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan
+
+
 def test_profile_counts_missing_and_unreadable_values(spark):
     rows = [("1", " 2024-01-01", 1.0, None), ("x", "2024-02-30", float("nan"), " "), (" #N/A ", None, None, "a"), ("-5", "", 0.0, "NaN")]
     df = spark.createDataFrame(rows, "qty string, order_date string, weight double, `odd.name` string")
