@@ -16,18 +16,29 @@ from pyspark.sql import types as T
 from landed_margin.config import DEFAULT_CONFIG, CostingConfig
 from landed_margin.operators.cleaning import clean_order_lines, impute_sack_capacity
 from landed_margin.operators.costing import cost_lines
-from landed_margin.schema import FACT_COLUMNS, FACT_SCHEMA
+from landed_margin.schema import CLEAN_LINE_COLUMNS, FACT_COLUMNS, FACT_SCHEMA
 from landed_margin.sources.readers import read_sources
-from landed_margin.sources.warehouse import append_batch, read_batches, state_root
+from landed_margin.sources.warehouse import append_batch, read_batches, set_aside, state_root
 
 PROGRESS = T.StructType([T.StructField("period", T.StringType()), T.StructField("lines", T.LongType())])
 
 
 def refreshed_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The stored fact: every order as the latest batch that touched it has costed it."""
+    """The stored fact: every order as the latest batch that touched it has costed it.
+
+    Few orders are touched twice; only these are looked up.
+    """
     rows = read_batches(spark, f"{root}/orders", FACT_SCHEMA)
-    latest = rows.groupBy("order_id").agg(F.max("batch").alias("batch"))
-    return rows.join(latest, ["order_id", "batch"], "left_semi").select(*FACT_COLUMNS)
+    batches = rows.groupBy(F.col("order_id").alias("again")).agg(F.min("batch").alias("first"), F.max("batch").alias("latest"))
+    replaced = set_aside(batches.where("first < latest").drop("first"))
+    return rows.join(replaced, (F.col("order_id") == F.col("again")) & (F.col("batch") < F.col("latest")), "left_anti").select(*FACT_COLUMNS)
+
+
+def recurring_orders(lines: DataFrame, unit: str) -> DataFrame:
+    """Hashes of the orders whose lines landed in more than one period."""
+    period = F.date_trunc(unit, F.col("loaded_at"))
+    spans = lines.groupBy(F.xxhash64("order_id").alias("order_hash")).agg(F.min(period).alias("first"), F.max(period).alias("last"))
+    return set_aside(spans.where("first < last").select("order_hash"))
 
 
 def landing_periods(lines: DataFrame, unit: str) -> list:
@@ -50,7 +61,7 @@ def refresh_fact(spark: SparkSession, source_dir: str, root: str, unit: str = "q
     done = {row["period"]: row for row in read_batches(spark, f"{root}/progress", PROGRESS).orderBy("batch").collect()}
     number = max((row["batch"] for row in done.values()), default=-1) + 1
     at = lambda moment: F.lit(str(moment)).cast("timestamp_ntz")
-    periods, ran = landing_periods(src.order_lines, unit), []
+    periods, ran, recurring = landing_periods(src.order_lines, unit), [], None
     ends = [at(period["start"]) for period in periods[1:]]
     furthest = max((place for place, period in enumerate(periods) if str(period["start"]) in done), default=0)
     for place, period in enumerate(periods):
@@ -59,11 +70,15 @@ def refresh_fact(spark: SparkSession, source_dir: str, root: str, unit: str = "q
             continue
         if max_batches is not None and len(ran) >= max_batches:
             break
+        recurring = recurring or recurring_orders(src.order_lines, unit)
         landed = [F.col("loaded_at") < end for end in ends[max(place, furthest) :][:1]]
-        clean = clean_order_lines(src.order_lines.where(landed[0]) if landed else src.order_lines, cfg)
-        batch = clean.where(F.col("loaded_at") >= at(start)).where(F.col("loaded_at") < ends[place] if place < len(ends) else F.lit(True))
-        touched = batch.select("order_id").distinct()
-        fact = cost_lines(clean.join(touched, "order_id", "left_semi"), products, src.freight_tariffs, cfg)
+        lines_so_far = src.order_lines.where(landed[0]) if landed else src.order_lines
+        within = (F.col("loaded_at") >= at(start)) & (F.col("loaded_at") < ends[place] if place < len(ends) else F.lit(True))
+        again = lambda part: clean_order_lines(part.join(recurring, F.xxhash64("order_id") == F.col("order_hash"), "left_semi"), cfg)
+        touched = again(lines_so_far.where(within)).select("order_id").distinct()
+        others = set_aside(again(lines_so_far.where(~within)).join(touched, "order_id", "left_semi"))
+        batch = clean_order_lines(lines_so_far.where(within), cfg).unionByName(others.select(*CLEAN_LINE_COLUMNS))
+        fact = cost_lines(batch, products, src.freight_tariffs, cfg)
         append_batch(fact, f"{root}/orders", number)
         append_batch(spark.createDataFrame([(start, lines)], PROGRESS), f"{root}/progress", number)
         number, ran = number + 1, [*ran, start]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landed_margin.plans import jobs
-from landed_margin.plans.refresh import refresh_fact, refreshed_fact
+from landed_margin.plans.refresh import recurring_orders, refresh_fact, refreshed_fact
 from landed_margin.schema import struct, L
 from landed_margin.sources.warehouse import append_batch, read_batches
 from landed_margin.streaming.ingest import streaming_order_line_ingest
@@ -43,6 +43,13 @@ def rows(df):
     return sorted(str([shown(value) for value in row]) for row in df.select(sorted(df.columns)).collect())
 
 
+def test_only_orders_of_several_periods_are_looked_up_again(spark):
+    landed = [("A", "2024-01-02"), ("A", "2024-03-30"), ("B", "2024-03-31"), ("B", "2024-04-01"), (None, "2024-01-01")]
+    lines = spark.createDataFrame(landed, "order_id string, loaded_at string").withColumn("loaded_at", F.col("loaded_at").cast("timestamp_ntz"))
+    expected = spark.range(1).select(F.xxhash64(F.lit("B")).alias("order_hash"))
+    assert recurring_orders(lines, "quarter").collect() == expected.collect()
+
+
 def test_lines_that_land_later_in_known_periods_are_neither_lost_nor_doubled(spark, growing, tmp_path):
     folder, land = growing
     land(0)
