@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from landed_margin.operators import products as prod
 from landed_margin.operators import regional, slicing, views
 from landed_margin.operators.cleaning import clean_order_lines, impute_sack_capacity
-from landed_margin.operators.costing import allocate_freight, cost_lines, enrich_lines
+from landed_margin.operators.costing import allocate_freight, cost_gathered_lines, cost_lines, enrich_lines
 from landed_margin.sources.readers import conform
 from tests import worked_example as ex
 
@@ -39,6 +39,20 @@ def test_fact_rows(fact):
     assert rows["line 7"].year == 2024 and rows["line 7"].month_name == "Januari"
 
 
+def test_gathered_lines_cost_the_same_and_shuffle_without_master_columns(spark):
+    lines = clean_order_lines(conform(ex.order_lines(spark), "order_lines", missing_to_null=True))
+    lines = lines.unionByName(lines.limit(3).withColumn("city", F.lit(None).cast("string")))
+    # Made-up masters that list a product and two cities twice, once with another basis, and a tariff without city.
+    products = impute_sack_capacity(ex.products(spark).union(ex.products(spark).limit(1)))
+    more = spark.createDataFrame([("Beta", "9000", "per karung", "x", "y"), ("Beta", "70000", "pengiriman", "x", "z"), (None, "800", "pengiriman", None, "n")], ex.tariffs(spark).schema)
+    tariffs = ex.tariffs(spark).union(more)
+    expected, gathered = cost_lines(lines, products, tariffs), cost_gathered_lines(lines, products, tariffs)
+    assert sorted(map(repr, gathered.collect())) == sorted(map(repr, expected.collect())) and gathered.count() > lines.count()
+    plan = gathered._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    at = next(i for i, line in enumerate(plan) if "RebalancePartitions" in line)
+    assert not any("carrier" in line or "freight_payer" in line for line in plan[at + 1:] if "Project" in line and "customer_name" in line)
+
+
 def test_default_and_cleared_kpis(fact):
     d = regional.kpi_summary(slicing.slice_fact(fact)).first()
     assert (d.lines, d.revenue, d.landed_cost, d.gross_profit, d.volume, d.orders) == (
