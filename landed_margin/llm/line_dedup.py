@@ -4,19 +4,55 @@ The longer a line, the more edits are allowed. Lines within d edits are found by
 segments of the shorter line, one half of them counted from its start and the other
 from its end. One half holds fewer edits than segments, so one of its segments occurs
 unchanged in the other line, moved by no more places than segments lie outside it.
-Segments are matched by hash, and matches are verified by Spark's banded edit distance.
-Everything runs as column expressions and joins.
+Segments are matched by hash. An edit adds one letter at most and takes one away, so
+matches whose letter counts differ by more are dropped at once; Spark's banded edit
+distance verifies the others.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from landed_margin.llm.shared import stored, table
 
 #: Lines of this length and more are cut into segments of one size.
 LONGEST_BASE = 2000
+#: Letters are counted in 16 classes: frequent ones by themselves, all other characters in four.
+FREQUENT = b"etaoinshrdlu"
+CLASSES = np.arange(256) % 4 + len(FREQUENT)
+CLASSES[list(FREQUENT)] = range(len(FREQUENT))
+CLASSES[0x80:0xC0] = 16  # further bytes of a character, which its first byte counts
+
+
+@F.arrow_udf(LongType())
+def letter_counts(lines: pa.Array) -> pa.Array:
+    """How many characters of each class a line (never empty) has: 16 counts of four bits, modulo 16."""
+    if not len(lines):
+        return pa.array([], pa.int64())
+    lines = lines.cast(pa.large_string())
+    bounds = np.frombuffer(lines.buffers()[1], np.int64)[lines.offset : lines.offset + len(lines) + 1]
+    kinds = CLASSES.astype(np.uint8)[np.frombuffer(lines.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]]
+    packed = np.zeros(len(lines), np.uint64)
+    for kind in range(16):
+        counts = np.add.reduceat(kinds == kind, bounds[:-1] - bounds[0], dtype=np.uint8)
+        packed |= (counts & 15).astype(np.uint64) << np.uint64(4 * kind)
+    return pa.array(packed.view(np.int64))
+
+
+def letters_gained(a: Column, b: Column) -> Column:
+    """How many more characters b has than a, over the classes where it has more; exact if no class differs by more than seven."""
+    every = lambda byte: F.lit(int.from_bytes(bytes([byte] * 8), "big"))
+    gained = []
+    for shift in (0, 4):  # every other count, so that each has a byte to itself
+        less, more = (F.shiftright(counts, shift).bitwiseAND(every(15)) for counts in (a, b))
+        difference = more + every(16) - less  # modulo 16, so 8 to 15 stand for -8 to -1
+        lost = difference.bitwiseAND(every(8))
+        gained.append(difference.bitwiseAND(every(7) - lost + F.shiftright(lost, 3)))
+    return (gained[0] + gained[1]) % 255  # the sum of the bytes
 
 
 def base_length(length: Column, per_edit: int, most_edits: int) -> Column:
@@ -53,28 +89,40 @@ def keyed_segments(lines: DataFrame, most_edits: int, moved: bool) -> DataFrame:
     from_end, order, shift = (F.col(f"segment.{name}") for name in ("from_end", "number", "shift"))
     start = F.when(from_end == 0, size * order).otherwise(F.col("length") - size * (order + 1)) + shift + 1
     key = F.xxhash64("base", from_end, order, F.substring("line", start, size))
-    return cut.where(start > 0).select("number", "length", "edits", key.alias("key"))
+    return cut.where(start > 0).select("number", "letters", "edits", key.alias("key"))
 
 
-def repeated_lines(documents: DataFrame, per_edit: int = 20, most_edits: int = 5) -> DataFrame:
-    """The places of lines to remove: doc_id, places (an array of line numbers from 0)."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("place", "line")).where(F.col("line").rlike(r"\S"))
-    lines = lines.withColumn("hash", F.xxhash64("line"))
-    at = F.struct("doc_id", "place")
-    distinct = lines.groupBy("hash").agg(F.min(at).alias("first"), F.first("line").alias("line"))
-    distinct = stored(distinct.withColumns({"line_id": F.monotonically_increasing_id(), "length": F.length("line")}))
+def pairs_to_compare(distinct: DataFrame, per_edit: int, most_edits: int) -> DataFrame:
+    """Pairs (a, b, edits) of lines (line_id, line, length, letters) that can be similar; a is the shorter one.
 
+    No similar pair is left out. Letter counts can tell up to seven edits; if more are allowed, lengths are compared.
+    """
+    more = letters_gained
+    if most_edits > 7:
+        distinct = distinct.withColumn("letters", F.col("length").cast("long"))
+        more = lambda a, b: F.greatest(b - a, F.lit(0))
     own = base_length(F.col("length"), per_edit, most_edits)
     edits = allowed_edits(F.col("base"), per_edit, most_edits)
-    classed = distinct.select(F.col("line_id").alias("number"), "line", "length", F.explode(F.array(own)).alias("base")).where("base is not null").withColumn("edits", edits)
-    indexed = keyed_segments(classed, most_edits, False).select(F.col("number").alias("a"), F.col("length").alias("a_length"), "edits", "key")
+    lines = distinct.select(F.col("line_id").alias("number"), "line", "length", "letters")
+    classed = lines.withColumn("base", F.explode(F.array(own))).where("base is not null").withColumn("edits", edits)
+    indexed = keyed_segments(classed, most_edits, False).select(F.col("number").alias("a"), F.col("letters").alias("a_letters"), "edits", "key")
     shorter = base_length(F.col("length") - F.col("edits"), per_edit, most_edits)
     probing = classed.withColumn("base", F.explode(F.array_distinct(F.array("base", shorter)))).where("base is not null").withColumn("edits", edits)
-    probing = keyed_segments(probing, most_edits, True).select(F.col("number").alias("b"), F.col("length").alias("b_length"), "key")
-    longer = F.col("b_length") - F.col("a_length")
-    once = ((longer > 0) & (longer <= F.col("edits"))) | ((longer == 0) & (F.col("a") < F.col("b")))
-    pairs = stored(indexed.join(probing, "key").where(once).select("a", "b", "edits").distinct())
+    probing = keyed_segments(probing, most_edits, True).select(F.col("number").alias("b"), F.col("letters").alias("b_letters"), "key")
+    gained, lost = more(F.col("a_letters"), F.col("b_letters")), more(F.col("b_letters"), F.col("a_letters"))
+    like = (gained <= F.col("edits")) & (lost <= F.col("edits"))
+    once = (gained > lost) | ((gained == lost) & (F.col("a") < F.col("b")))
+    return indexed.join(probing, "key").where((F.col("a") != F.col("b")) & like & once).select("a", "b", "edits").distinct()
 
+
+def repeated_lines(documents: DataFrame, per_edit: int = 20, most_edits: int = 5) -> DataFrame:
+    """The places of lines to remove: doc_id, places (an array of line numbers from 0)."""
+    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("place", "line")).where(F.col("line").rlike(r"\S"))
+    lines = lines.withColumn("hash", F.xxhash64("line"))
+    at = F.struct("doc_id", "place")
+    distinct = lines.groupBy("hash").agg(F.min(at).alias("first"), F.first("line").alias("line"))
+    distinct = stored(distinct.withColumns({"line_id": F.monotonically_increasing_id(), "length": F.length("line"), "letters": letter_counts("line")}))
+    pairs = stored(pairs_to_compare(distinct, per_edit, most_edits))
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct())
     texts = stored(distinct.join(ids, "line_id", "left_semi"))
     side = lambda name: texts.select(F.col("line_id").alias(name), F.col("first").alias(f"{name}_first"), F.col("line").alias(f"{name}_line"))
