@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 from pyspark.sql import functions as F
 
 from landed_margin.llm import line_dedup
+from landed_margin.llm.shared import among, key_filter
 
 
 def distance(a: str, b: str) -> int:
@@ -56,3 +58,24 @@ def test_more_edits_can_be_allowed_than_letter_counts_tell(spark):
     found = {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(rows.where("doc_id != 1"), most_edits=9).collect()}
     assert found == {0: line, 2: line + "e" * 10}
     assert {r["doc_id"]: r["text"] for r in line_dedup.remove_repeated_lines(rows, most_edits=9).collect()} == {0: line, 1: "", 2: ""}
+
+
+def test_lines_unlike_all_others_are_not_stored(spark):
+    draw = random.Random(7)
+    texts = ["".join(draw.choices("0123456789abcdefghijklmnopqrstuvwxyz", k=400)) for _ in range(3000)]
+    documents = spark.createDataFrame([*enumerate(texts), (3000, texts[0] + "e")], "doc_id long, text string")
+    size = lambda: sum(os.path.getsize(f"{at}/{name}") for at, _, names in os.walk(folder) for name in names)
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = size()
+    result = line_dedup.remove_repeated_lines(documents)
+    assert size() - before < 400 * len(texts) / 4
+    assert {r["doc_id"] for r in result.where("text = ''").collect()} == {3000} and result.count() == 3001
+
+
+def test_a_filter_of_keys_passes_every_key_and_few_others(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 7, null, id) AS id")
+    keys = key_filter(spark.range(0, 20_000, 10))
+    passed, others = ({r["id"] for r in among(rows, "id", keys, wanted).collect()} for wanted in (True, False))
+    assert set(range(0, 20_000, 10)) <= passed and len(passed) < 4000
+    assert None in others and not passed & others and len(passed | others) == 20_000
+    assert among(rows, "id", key_filter(spark.range(0))).count() == 0
