@@ -23,6 +23,8 @@ from landed_margin.llm.shingles import GOLDEN, chunks, mixed, shingle_hashes
 
 REGISTERS, BANDS, ROWS = 128, 25, 5
 SHINGLE_WORDS = 5
+#: Characters of texts that a task holds as Python strings and hashes at once; hashing takes some 50 bytes for each.
+CHUNK = 200_000
 COMPARED = StructType([
     StructField("hub", LongType()), StructField("doc_id", LongType()), StructField("similarity", DoubleType()),
     StructField("size", LongType()), StructField("inside", LongType()), StructField("outside", ArrayType(LongType())),
@@ -65,7 +67,7 @@ def band_keys(winner: np.ndarray) -> list[int]:
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
-        for chunk in chunks(batch["text"].to_pylist()):
+        for chunk in chunks((text.as_py() for text in batch["text"]), CHUNK):
             for hashes in shingle_hashes(chunk, SHINGLE_WORDS):
                 elements, counts = np.unique(hashes, return_counts=True)
                 found.append(band_keys(prob_minhash(elements, 1 + np.log(counts))) if len(elements) else [])
@@ -74,7 +76,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [np.unique(hashes.view(np.int64)).tobytes() for chunk in chunks(batch["text"].to_pylist()) for hashes in shingle_hashes(chunk, SHINGLE_WORDS)]
+        sets = [np.unique(hashes.view(np.int64)).tobytes() for chunk in chunks((text.as_py() for text in batch["text"]), CHUNK) for hashes in shingle_hashes(chunk, SHINGLE_WORDS)]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
 
 

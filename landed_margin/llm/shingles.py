@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def chunks(texts: list[str | None], size: int = 1_000_000) -> Iterator[list[str]]:
+def chunks(texts: Iterable[str | None], size: int = 1_000_000) -> Iterator[list[str]]:
     """The texts in lists of about `size` characters; null counts as empty."""
     chunk, held = [], 0
     for text in texts:

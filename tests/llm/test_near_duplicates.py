@@ -1,6 +1,9 @@
 """Near-duplicate classes against comparing all texts in pairs."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 
 from landed_margin.llm import near_duplicates
 
@@ -51,3 +54,15 @@ def test_no_similar_pair_of_a_hub_is_lost(spark):
         pairs = {(r.hub, r.doc_id) for r in near_duplicates.pairs_to_compare(groups, 0.8).collect()}
         alone = {i for i, s in enumerate(sets) if len(s & sets[hub]) < 0.8 * len(s | sets[hub])}
         assert {pair for pair in similar_pairs(sets) if alone & set(pair)} <= pairs
+
+
+def test_a_task_holds_few_texts_at_once():
+    texts = [" ".join(f"w{x}" for x in np.random.default_rng(seed).integers(0, 5000, 6000)) for seed in range(600)]
+    batch = pa.record_batch({"doc_id": pa.array(range(600)), "copy": pa.array([b"x"] * 600), "text": pa.array(texts)})
+    del texts
+    for step in (near_duplicates._sketches, near_duplicates._shingle_sets):
+        tracemalloc.start()
+        held = next(step(iter([batch]))).nbytes
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert held and peak < 45e6
